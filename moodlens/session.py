@@ -29,19 +29,20 @@ def build_session(master: str | None = None, app_name: str = "moodlens", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints, stores and streaming progress.
 
-    Jobs keep their stores, streaming progress and lineage cuts below it, so it must be on
-    storage every executor sees. It is read from the session, never invented here.
+    It is ``spark.checkpoint.dir`` as the cluster names it (read from the session, never
+    invented here). When that is unset, a ``moodlens`` folder below the session's table
+    warehouse (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and made the
+    checkpoint folder of the context.
     """
     root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/moodlens"
+    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
