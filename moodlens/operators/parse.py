@@ -71,17 +71,17 @@ USER_COLUMNS = USER_LAYOUT.order
 USER_VALUE_COLUMNS = USER_COLUMNS[1:]
 
 
-def _reason(valid: Column, parts: Column, layout: RecordLayout) -> Column:
+def _reason(valid: Column, text: Column, layout: RecordLayout) -> Column:
     number_ok = F.lit(True)
     for _, idx in layout.numbers:
-        part = fx.field(parts, idx)
+        part = fx.field(text, idx)
         number_ok = number_ok & fx.is_plain_decimal(part) & fx.integer_part(part).isNotNull()
     flag_ok = F.lit(True)
     for _, idx in layout.flags:
-        flag_ok = flag_ok & fx.is_flag(fx.field(parts, idx))
+        flag_ok = flag_ok & fx.is_flag(fx.field(text, idx))
     return (
         F.when(~valid, F.lit("bad_utf8"))
-        .when(F.size(parts) < layout.min_fields, F.lit("too_few_fields"))
+        .when(fx.field_count(text) < layout.min_fields, F.lit("too_few_fields"))
         .when(~number_ok, F.lit("bad_number"))
         .when(~flag_ok, F.lit("bad_flag"))
     )
@@ -89,20 +89,21 @@ def _reason(valid: Column, parts: Column, layout: RecordLayout) -> Column:
 
 def parse_records(records: DataFrame, layout: RecordLayout, tolerant: bool = False,
                   keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
-    """All records with typed columns and ``reason`` (null when accepted)."""
-    text = fx.decoded(F.col("value"))
-    staged = records.select(
-        *[F.col(c) for c in keep],
-        fx.utf8_ok(F.col("value")).alias("_valid"),
-        fx.split_fields(text, tolerant).alias("_parts"),
-    )
-    parts = F.col("_parts")
-    typed = {name: fx.field(parts, idx) for name, idx in layout.strings}
+    """All records with typed columns and ``reason`` (null when accepted).
+
+    One projection: fields are cut from the decoded text by position, so the plan stays
+    inside whole-stage code generation and needs no shuffle.
+    """
+    text = fx.separated(fx.decoded(F.col("value")), tolerant)
+    staged = records.select(*[F.col(c) for c in keep], fx.utf8_ok(F.col("value")).alias("_valid"),
+                            text.alias("_text"))
+    t = F.col("_text")
+    typed = {name: fx.field(t, idx) for name, idx in layout.strings}
     for name, idx in layout.numbers:
-        typed[name] = fx.integer_part(fx.field(parts, idx))
+        typed[name] = fx.integer_part(fx.field(t, idx))
     for name, idx in layout.flags:
-        typed[name] = fx.flag_value(fx.field(parts, idx))
-    reason = _reason(F.col("_valid"), parts, layout)
+        typed[name] = fx.flag_value(fx.field(t, idx))
+    reason = _reason(F.col("_valid"), t, layout)
     return staged.select(
         *[F.col(c) for c in keep],
         *[typed[name].alias(name) for name in layout.order],

@@ -15,17 +15,27 @@ from pyspark.sql import functions as F
 HASH_WIDTH = 1 << 18
 
 
+def explode_tokens(docs: DataFrame, tokens: str, *keep: str) -> DataFrame:
+    """One row per token, ``word``, with the ``keep`` columns.
+
+    ``explode_outer`` plus a null filter rather than ``explode``: the optimizer infers a
+    non-empty-array filter from a plain ``explode`` and pushes it below the tokenizer's
+    repartition, which would run the tokenizer twice.
+    """
+    return docs.select(*keep, F.explode_outer(tokens).alias("word")).where(F.col("word").isNotNull())
+
+
 def topic_word_counts(docs: DataFrame, min_count: int = 2, topic: str = "topic",
                       tokens: str = "tokens") -> DataFrame:
     """Occurrences of each word per topic, keeping those seen at least ``min_count`` times."""
-    words = docs.select(topic, F.explode(tokens).alias("word")).where(F.length("word") > 0)
+    words = explode_tokens(docs, tokens, topic).where(F.length("word") > 0)
     counts = words.groupBy(topic, "word").agg(F.count("*").alias("number"))
     return counts.where(F.col("number") >= F.lit(min_count))
 
 
 def word_frequencies(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Word counts, most frequent first, ties by word."""
-    words = docs.select(F.explode(tokens).alias("word"))
+    words = explode_tokens(docs, tokens)
     return (words.groupBy("word").agg(F.count("*").alias("number"))
             .orderBy(F.col("number").desc(), F.col("word").asc()))
 
@@ -56,13 +66,13 @@ def dense_index(values: DataFrame, col: str, index_col: str = "idx") -> DataFram
 
 def build_vocabulary(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Every distinct token with a dense index 0..V-1."""
-    words = docs.select(F.explode(tokens).alias("word"))
-    return dense_index(words, "word")
+    return dense_index(explode_tokens(docs, tokens), "word")
 
 
 def binary_term_vectors(docs: DataFrame, vocabulary: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     """Per document: its distinct known terms in code-point order and their indexes."""
-    terms = docs.select(key, F.explode(F.array_distinct(tokens)).alias("word"))
+    terms = docs.select(key, F.explode_outer(F.array_distinct(tokens)).alias("word")).where(
+        F.col("word").isNotNull())
     known = terms.join(vocabulary, "word", "inner")
     per_doc = known.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("word", "idx"))).alias("_t"))
@@ -88,7 +98,7 @@ def hashed_term_frequencies(docs: DataFrame, key: str, tokens: str = "tokens",
 
 def term_frequencies(docs: DataFrame, key: str, tokens: str = "tokens") -> DataFrame:
     """(key, word, tf) for every word present in a document."""
-    words = docs.select(key, F.explode(tokens).alias("word"))
+    words = explode_tokens(docs, tokens, key)
     return words.groupBy(key, "word").agg(F.count("*").alias("tf"))
 
 

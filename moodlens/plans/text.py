@@ -11,6 +11,17 @@ from moodlens.functions import segment as sg
 from moodlens.plans import inputs
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before a Python stage when the input has fewer
+    partitions than the session's parallelism (small inputs stored as one or two row
+    groups). Inputs that already have enough partitions are left as they are, so large
+    inputs gain no shuffle."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 @dataclass
 class TextKit:
     """The lexicon and stop list of a data folder, loaded once and shipped to executors."""
@@ -19,17 +30,17 @@ class TextKit:
     stops: list
 
     def tokens(self, df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-        return df.withColumn(out, self.segmenter.tokens(F.col(text)))
+        return spread(df).withColumn(out, self.segmenter.tokens(F.col(text)))
 
     def filtered(self, df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-        return df.withColumn(out, sg.remove_stop_tokens(self.segmenter.tokens(F.col(text)), self.stops))
+        return spread(df).withColumn(out, sg.remove_stop_tokens(self.segmenter.tokens(F.col(text)), self.stops))
 
     def content(self, df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
         filtered = sg.remove_stop_tokens(self.segmenter.tokens(F.col(text)), self.stops)
-        return df.withColumn(out, sg.keep_content_tokens(filtered, self.segmenter.function_words))
+        return spread(df).withColumn(out, sg.keep_content_tokens(filtered, self.segmenter.function_words))
 
     def cleaned(self, df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
-        return df.withColumn(out, sg.drop_punctuation_tokens(self.segmenter.clean_tokens(F.col(text))))
+        return spread(df).withColumn(out, sg.drop_punctuation_tokens(self.segmenter.clean_tokens(F.col(text))))
 
 
 def text_kit(spark: SparkSession, data_dir: str) -> TextKit:

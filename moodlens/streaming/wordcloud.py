@@ -94,7 +94,7 @@ def start_live_word_cloud(spark: SparkSession, source: str, paths: LivePaths, ki
     parsed = parse_records(stream, COMMENT_LAYOUT)
     good = parsed.where(F.col("reason").isNull())
     tokens = sg.remove_stop_tokens(kit.segmenter.tokens(F.col("text")), kit.stops)
-    words = good.select("topic", F.explode(tokens).alias("word")).where(F.length("word") > 0)
+    words = good.select("topic", F.explode_outer(tokens).alias("word")).where(F.length("word") > 0)
     counts = words.groupBy("topic", "word").count()
     counting = _trigger(
         counts.writeStream.outputMode("update").foreachBatch(_append_counts(paths.store))
