@@ -67,23 +67,51 @@ def to_cells(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return cells.where(F.col("value").isNotNull())
 
 
-def apply_edits(base: DataFrame, edits: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+# Edits are ordered within chunks of this many consecutive edit ids; a uid with a huge
+# share of the log is then split over many tasks instead of one.
+EDIT_CHUNK = 1 << 20
+
+
+def _existence_before(edits: DataFrame, present: DataFrame, key: str, chunk_size: int) -> DataFrame:
+    """Each edit with ``_before``: whether its key's row exists just before it.
+
+    Existence changes only at put and insert (created) and delete (removed). The log is cut
+    into chunks of ``chunk_size`` consecutive edit ids. A per-(key, chunk) summary holds the
+    existence at the chunk's end; a running ``last`` over those few summary rows gives each
+    chunk's existence on entry; a running ``last`` inside each (key, chunk) gives the rest.
+    Every window is bounded by the chunk size or by the number of chunks, not by the key's
+    share of the log.
+    """
+    op = F.col("op")
+    sets = F.when(op.isin("put", "insert"), F.lit(True)).when(op == "delete", F.lit(False))
+    staged = edits.withColumn("_sets", sets).withColumn("_chunk", F.floor(F.col("edit_id") / F.lit(chunk_size)))
+    ends = (staged.where(F.col("_sets").isNotNull()).groupBy(key, "_chunk")
+            .agg(F.max_by("_sets", "edit_id").alias("_end")))
+    chunks = staged.select(key, "_chunk").distinct().join(ends, [key, "_chunk"], "left")
+    entry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entry = chunks.select(key, "_chunk", F.last("_end", ignorenulls=True).over(entry_w).alias("_entry"))
+    inner_w = Window.partitionBy(key, "_chunk").orderBy("edit_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (staged.join(entry, [key, "_chunk"], "left").join(present, key, "left")
+            .withColumn("_prev", F.last("_sets", ignorenulls=True).over(inner_w))
+            .withColumn("_before", F.coalesce(F.col("_prev"), F.col("_entry"), F.col("_in_base"), F.lit(False)))
+            .withColumn("_after", F.coalesce(F.col("_sets"), F.col("_before"))))
+
+
+def apply_edits(base: DataFrame, edits: DataFrame, key: str, columns: list[str],
+                chunk_size: int = EDIT_CHUNK) -> tuple[DataFrame, DataFrame]:
     """Apply a change log in ``edit_id`` order to a keyed table.
 
-    Returns ``(new table, rejected edits)``. Existence of a row before each edit follows from
-    the last existence-setting edit before it (put and insert create, delete removes), found
-    with a running ``last`` over the key's edits. Given that, every edit either writes a
-    column or not, and each column's final value is the one written by the latest writing
-    edit (a grouped ``max_by``), else the base value.
+    Returns ``(new table, rejected edits)``. put writes its non-null columns and creates a
+    missing row; update_selective writes non-null columns of an existing row; update writes
+    all columns of an existing row; insert creates a missing row; delete removes the row;
+    delete_columns nulls the named columns of an existing row. Once each edit knows whether
+    its row existed before it, every edit either writes a column or not, and each column's
+    final value is the one written by the latest writing edit (a grouped ``max_by``), else
+    the base value. Edits on absent rows that change nothing are rejected.
     """
     present = base.select(key, F.lit(True).alias("_in_base"))
+    staged = _existence_before(edits, present, key, chunk_size)
     op = F.col("op")
-    sets = F.when(op.isin("put", "insert"), F.lit(True)).when(op == "delete", F.lit(False))
-    w = Window.partitionBy(key).orderBy("edit_id").rowsBetween(Window.unboundedPreceding, -1)
-    staged = (edits.join(present, key, "left")
-              .withColumn("_prev", F.last(sets, ignorenulls=True).over(w))
-              .withColumn("_before", F.coalesce(F.col("_prev"), F.col("_in_base"), F.lit(False)))
-              .withColumn("_after", F.coalesce(sets, F.col("_before"))))
     before = F.col("_before")
     creates = op.isin("put", "insert") & ~before
     cleared = F.coalesce(F.col("cleared"), F.array().cast("array<string>"))
@@ -100,7 +128,6 @@ def apply_edits(base: DataFrame, edits: DataFrame, key: str, columns: list[str])
         return F.when(op == "delete_columns", F.lit(None)).otherwise(F.col(c))
 
     rejected = staged.where(~before & ~op.isin("put", "insert")).select("edit_id", key, "op")
-
     last_state = F.max_by(F.col("_after"), F.col("edit_id")).alias("_exists")
     values = [F.max_by(F.struct(written(c).alias("v")), F.when(writes(c), F.col("edit_id"))).alias(f"_w_{c}")
               for c in columns]

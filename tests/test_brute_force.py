@@ -170,3 +170,52 @@ def test_binary_term_vectors(spark, data_dir):
     for r in rows:
         assert list(r.terms) == sorted(set(r.terms)) and all(t in vocab for t in r.terms)
         assert list(r.idx) == [vocab[t] for t in r.terms]
+
+
+def test_apply_edits_with_tiny_chunks(spark):
+    """A key whose edits span many chunks gets the same result as a plain fold."""
+    from moodlens.operators import corrections
+    import random
+    rng = random.Random(7)
+    cols = ["name", "bio"]
+    base = {"a": {"name": "n0", "bio": "b0"}, "b": {"name": "m0", "bio": None}}
+    ops = ["put", "update_selective", "update", "insert", "delete", "delete_columns"]
+    log = []
+    for i in range(1, 400):
+        uid = "a" if i % 3 else rng.choice(["b", "c"])
+        op = rng.choice(ops)
+        log.append({"edit_id": i, "uid": uid, "op": op,
+                    "name": rng.choice([None, f"n{i}"]), "bio": rng.choice([None, f"b{i}"]),
+                    "cleared": rng.choice([None, ["name"], ["bio", "zzz"], []])})
+    base_df = spark.createDataFrame([(k, v["name"], v["bio"]) for k, v in base.items()],
+                                    "uid string, name string, bio string")
+    edits_df = spark.createDataFrame([(e["edit_id"], e["uid"], e["op"], e["name"], e["bio"], e["cleared"]) for e in log],
+                                     "edit_id bigint, uid string, op string, name string, bio string, "
+                                     "cleared array<string>")
+
+    def fold():
+        table = {k: dict(v) for k, v in base.items()}
+        for e in log:
+            row = table.get(e["uid"])
+            if e["op"] == "put":
+                if row is None:
+                    table[e["uid"]] = {c: e[c] for c in cols}
+                else:
+                    row.update({c: e[c] for c in cols if e[c] is not None})
+            elif e["op"] == "update_selective" and row is not None:
+                row.update({c: e[c] for c in cols if e[c] is not None})
+            elif e["op"] == "update" and row is not None:
+                row.update({c: e[c] for c in cols})
+            elif e["op"] == "insert" and row is None:
+                table[e["uid"]] = {c: e[c] for c in cols}
+            elif e["op"] == "delete":
+                table.pop(e["uid"], None)
+            elif e["op"] == "delete_columns" and row is not None:
+                for c in e["cleared"] or []:
+                    if c in row:
+                        row[c] = None
+        return table
+
+    for chunk in (1, 7, 1 << 20):
+        out, _ = corrections.apply_edits(base_df, edits_df, "uid", cols, chunk_size=chunk)
+        assert {r.uid: {"name": r.name, "bio": r.bio} for r in out.collect()} == fold()
