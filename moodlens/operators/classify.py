@@ -50,12 +50,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+_LOADED: dict = {}
+
+
 def train_or_load(spark: SparkSession, path: str, train) -> PipelineModel:
-    """Load the model saved at ``path``; otherwise call ``train()`` and save its result."""
+    """Load the model saved at ``path``; otherwise call ``train()`` and save its result.
+
+    A model once loaded or trained is kept for the rest of the Spark application.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key in _LOADED:
+        return _LOADED[key]
     if _exists(spark, path):
-        return PipelineModel.load(path)
-    model = train()
-    model.write().save(path)
+        model = PipelineModel.load(path)
+    else:
+        model = train()
+        model.write().save(path)
+    _LOADED[key] = model
     return model
 
 

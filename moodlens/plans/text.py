@@ -43,10 +43,18 @@ class TextKit:
         return spread(df).withColumn(out, sg.drop_punctuation_tokens(self.segmenter.clean_tokens(F.col(text))))
 
 
+_KITS: dict = {}
+
+
 def text_kit(spark: SparkSession, data_dir: str) -> TextKit:
-    segmenter = sg.make_segmenter(spark, inputs.lexicon(spark, data_dir))
-    stops = sg.stop_word_set(inputs.stop_words(spark, data_dir))
-    return TextKit(segmenter, stops)
+    """The lexicon and stop list of a data folder; loaded once per Spark application."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    kit = _KITS.get(key)
+    if kit is None:
+        segmenter = sg.make_segmenter(spark, inputs.lexicon(spark, data_dir))
+        stops = sg.stop_word_set(inputs.stop_words(spark, data_dir))
+        kit = _KITS[key] = TextKit(segmenter, stops)
+    return kit
 
 
 def comment_tokens(spark: SparkSession, data_dir: str, kit: TextKit | None = None) -> DataFrame:

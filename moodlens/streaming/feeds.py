@@ -53,7 +53,13 @@ def clean_logs(stream: DataFrame) -> DataFrame:
 def start_clean_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
                      trigger: str | None = "availableNow", sink: str = "parquet",
                      sink_options: dict | None = None, base_path: str | None = None) -> StreamingQuery:
-    """Stream cleaned log messages to a Parquet folder (or a Kafka topic with ``sink="kafka"``)."""
+    """Stream cleaned log messages to a Parquet folder (or a Kafka topic with ``sink="kafka"``).
+
+    Redelivered messages are dropped with streaming deduplication on (partition, offset); the
+    seen keys live in the RocksDB state store under the checkpoint.
+    """
+    from moodlens.streaming.wordcloud import use_rocksdb_state
+    use_rocksdb_state(spark)
     cleaned = clean_logs(feed_stream(spark, source, "app_log", base_path=base_path))
     writer = cleaned.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") else writer.trigger(

@@ -51,6 +51,18 @@ def comment_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session
+    already names a provider: running counts grow with topics × vocabulary."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
@@ -90,6 +102,7 @@ def start_live_word_cloud(spark: SparkSession, source: str, paths: LivePaths, ki
                           max_files_per_trigger: int | None = None,
                           base_path: str | None = None) -> list[StreamingQuery]:
     """Start the counting and indexing queries; returns both handles."""
+    use_rocksdb_state(spark)
     stream = comment_stream(spark, source, max_files_per_trigger, base_path)
     parsed = parse_records(stream, COMMENT_LAYOUT)
     good = parsed.where(F.col("reason").isNull())
