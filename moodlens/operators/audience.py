@@ -7,10 +7,12 @@ comments thousands of times contributes one joined row per topic.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.functions.codes import MAP_REGIONS, REGION_CODE_LIST, region_code
+from moodlens.functions.codes import MAP_REGIONS, REGION_CODE_LIST, register_sql
 
 
 def comments_with_users(comments: DataFrame, users: DataFrame) -> DataFrame:
@@ -29,10 +31,17 @@ def _commenters_per_topic(comments: DataFrame, users: DataFrame, extra: list | N
 
 
 def location_counts(comments: DataFrame, users: DataFrame) -> DataFrame:
-    """Comments per topic and raw location text, with the location's region code."""
-    joined = _commenters_per_topic(comments, users)
-    counts = joined.groupBy("topic", "location").agg(F.sum("n").alias("num"))
-    return counts.withColumn("code", region_code(F.col("location")))
+    """Comments per topic and raw location text, with the location's region code.
+
+    Written in SQL over a temporary view with the registered ``region_code`` function, the
+    way analysts query the joined table.
+    """
+    spark = comments.sparkSession
+    view = f"located_comments_{uuid.uuid4().hex[:8]}"
+    register_sql(spark, {view: _commenters_per_topic(comments, users)})
+    return spark.sql(
+        f"SELECT topic, location, CAST(sum(n) AS BIGINT) AS num, region_code(location) AS code "
+        f"FROM {view} GROUP BY topic, location")
 
 
 def location_pivot(counts: DataFrame, combine: str = "max") -> DataFrame:

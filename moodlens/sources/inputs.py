@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read input table ``name`` stored as ``<data_dir>/<name>.parquet`` (one file, or a
+    folder of part files at any depth)."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
