@@ -87,6 +87,16 @@ def test_lda_invariants(spark, small_dir):
     assert mixtures
     for r in mixtures:
         assert len(r.mixture) == 20 and min(r.mixture) >= 0 and abs(sum(r.mixture) - 1) < 1e-6
+    tokens = {r.record_id: tuple(r.tokens) for r in docs.collect()}
+    seen = {}
+    for r in mixtures:
+        first = seen.setdefault(tokens[r.record_id], r.mixture)
+        assert max(abs(a - b) for a, b in zip(first, r.mixture)) < 1e-6
+    cv2, model2, _ = topics.fit_lda(docs, k=20, max_iter=50)
+    again = {(r.topic, r.rank): (r.word, r.weight) for r in topics.topic_terms(spark, cv2, model2, 10).collect()}
+    for r in terms:
+        word, weight = again[(r.topic, r.rank)]
+        assert abs(weight - r.weight) < 1e-9 and (word == r.word or abs(weight - r.weight) < 1e-12)
 
 
 def test_word_vectors(spark, small_dir):
