@@ -88,3 +88,14 @@ def paginate(df: DataFrame, order: list[str], page: int = 1, size: int = 15) ->
 def first_by_key(df: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The ``n`` rows with the smallest keys (string order)."""
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+def top_per_group(df: DataFrame, group: str, order: list, k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, ranked from 1.
+
+    ``row_number() <= k`` lets the planner insert a partial group limit before the shuffle,
+    so each map task forwards at most k rows per group and a hot group never reaches one
+    reducer whole.
+    """
+    w = Window.partitionBy(group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)

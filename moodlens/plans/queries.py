@@ -386,3 +386,14 @@ def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = _comment_tokens(spark, data_dir, kit)
     counts = words.topic_word_counts(toks, min_count=1)
     return quality.topic_overview(inputs.post_store(spark, data_dir), inputs.comments(spark, data_dir), counts)
+
+
+def topic_hot_posts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per topic, the k hottest stored posts by the heat score, scaled over the whole store.
+
+    Ties go to the smaller message_id.
+    """
+    store = inputs.post_store(spark, data_dir)
+    scored = ranking.heat_score(ranking.minmax_scale(store, list(ranking.HEAT_WEIGHTS)))
+    top = ranking.top_per_group(scored, "topic", [F.col("weight").desc(), F.col("message_id").asc()], k)
+    return top.select("topic", "rank", "message_id", "weight", "reposts", "n_comments", "likes")

@@ -184,3 +184,14 @@ def topic_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy("topic", "day").agg(
         F.count("*").alias("posts"),
         (F.count_if(F.col("label") == POSITIVE) / F.count("*")).alias("positive"))
+
+
+def category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news category and creation day, the number of posts (tolerant parse, latest
+    record per post, as categorised by post_categories); a null day is its own group."""
+    kit = text_kit(spark, data_dir)
+    model = task_model(spark, data_dir, "news", kit)
+    posts = store.post_store(inputs.posts(spark, data_dir, tolerant=True))
+    labelled = classify.predict(model, kit.filtered(posts), "category")
+    days = labelled.withColumn("day", post_day(F.col("create_time")))
+    return days.groupBy("category", "day").agg(F.count("*").alias("posts"))

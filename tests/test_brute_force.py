@@ -219,3 +219,28 @@ def test_apply_edits_with_tiny_chunks(spark):
     for chunk in (1, 7, 1 << 20):
         out, _ = corrections.apply_edits(base_df, edits_df, "uid", cols, chunk_size=chunk)
         assert {r.uid: {"name": r.name, "bio": r.bio} for r in out.collect()} == fold()
+
+
+def test_topic_hot_posts(spark, data_dir):
+    store = queries.load_post_store(spark, data_dir).collect()
+    cols = {"reposts": 0.5, "n_comments": 0.3, "likes": 0.2}
+    lo = {c: min(r[c] for r in store) for c in cols}
+    hi = {c: max(r[c] for r in store) for c in cols}
+
+    def heat(r):
+        return sum(w * (0.5 if hi[c] == lo[c] else (r[c] - lo[c]) / (hi[c] - lo[c])) for c, w in cols.items())
+
+    by_topic = defaultdict(list)
+    for r in store:
+        by_topic[r.topic].append((-heat(r), r.message_id))
+    expected = {(t, i + 1): mid for t, rows in by_topic.items() for i, (_, mid) in enumerate(sorted(rows)[:3])}
+    got = {(r.topic, r.rank): r.message_id for r in queries.topic_hot_posts(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_category_daily_counts(spark, data_dir):
+    from moodlens.plans import sentiment
+    cats = {r.message_id: r.category for r in sentiment.post_categories(spark, data_dir).collect()}
+    got = sentiment.category_daily_counts(spark, data_dir).collect()
+    assert sum(r.posts for r in got) == len(cats)
+    assert {r.category for r in got} == set(cats.values())
