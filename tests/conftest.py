@@ -23,6 +23,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[*]").appName("moodlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
