@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.codes import NEGATIVE, POSITIVE
 
-FEATURE_WIDTH = 1 << 18
+FEATURE_WIDTH = 1 << 16
 SENTIMENT_LABELS = (POSITIVE, NEGATIVE)
 NEWS_LABELS = ("体育", "财经", "科技", "娱乐", "社会")
 
