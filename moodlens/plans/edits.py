@@ -98,7 +98,7 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def export_store_tables(spark: SparkSession, data_dir: str, url: str | None = None,
-                        table: str = "userinfo", properties: dict | None = None) -> DataFrame:
+                        table: str = "profiles", properties: dict | None = None) -> DataFrame:
     """Append the user store's rows to a relational table and return the rows written.
 
     With a JDBC ``url`` the rows go to that database in write batches; without one they are

@@ -106,10 +106,10 @@ def sentiment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(inputs.comment_rejects(spark, data_dir), work_path(spark, "quarantine", "comments"))
     labelled = _labelled_comments(spark, data_dir, kit, model).select(
         "record_id", "message_id", "uid", "text", "label")
-    labelled = replace_table(labelled, work_path(spark, "served", "comment"))
-    replace_table(store.user_store(users).drop("record_id"), work_path(spark, "served", "userinfo"))
+    labelled = replace_table(labelled, work_path(spark, "served", "comments"))
+    replace_table(store.user_store(users).drop("record_id"), work_path(spark, "served", "profiles"))
     served = _served_posts(spark, data_dir, kit, model, labelled)
-    return replace_table(served, work_path(spark, "served", "weibo"))
+    return replace_table(served, work_path(spark, "served", "posts"))
 
 
 def post_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
