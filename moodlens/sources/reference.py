@@ -32,8 +32,8 @@ def labelled_corpus(texts: DataFrame) -> DataFrame:
 
 def read_labelled_folder(spark, root: str) -> DataFrame:
     """Read a folder tree of text files into ``(doc_id, path, text)``, one row per file."""
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(root).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
     return files.select(F.xxhash64("path").alias("doc_id"), "path", "text")
 
 

@@ -40,9 +40,21 @@ class LivePaths:
 
 
 def comment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                   base_path: str | None = None) -> DataFrame:
-    """Raw comment records as a stream from Parquet files under ``source`` (a folder or a
-    glob; give ``base_path`` when the glob names files directly)."""
+                   base_path: str | None = None, fmt: str = "parquet",
+                   options: dict | None = None) -> DataFrame:
+    """Raw comment records as a stream.
+
+    By default from Parquet files under ``source`` (a folder or a glob; give ``base_path``
+    when the glob names files directly). With ``fmt="kafka"``, ``source`` is the topic and
+    ``options`` carry ``kafka.bootstrap.servers``; reading starts from the earliest offset
+    when no progress is stored, and the offset becomes the record id.
+    """
+    if fmt == "kafka":
+        reader = spark.readStream.format("kafka").option("subscribe", source).option("startingOffsets", "earliest")
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        return reader.load().select(F.col("offset").alias("record_id"), F.col("timestamp").alias("sent_at"),
+                                    F.col("value"))
     reader = spark.readStream.schema(COMMENT_RECORD_SCHEMA)
     if base_path:
         reader = reader.option("basePath", base_path)
