@@ -11,6 +11,7 @@ from moodlens.operators.parse import USER_VALUE_COLUMNS
 from moodlens.plans import inputs
 from moodlens.session import work_path
 from moodlens.sources.inputs import input_table
+from moodlens.sources.jdbc import jdbc_append
 from moodlens.sources.storage import append_rows, replace_table, write_version
 
 VALUES = list(USER_VALUE_COLUMNS)
@@ -84,19 +85,6 @@ def user_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.to_cells(_base(spark, data_dir), "uid", VALUES)
 
 
-def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                   batch_size: int = 50000) -> None:
-    """Truncate and reload a relational table in write batches."""
-    (df.write.mode("overwrite").option("truncate", "true").option("batchsize", batch_size)
-     .jdbc(url, table, properties=properties or {}))
-
-
-def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                batch_size: int = 10000) -> None:
-    """Append rows to a relational table in write batches."""
-    df.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
-
-
 def export_store_tables(spark: SparkSession, data_dir: str, url: str | None = None,
                         table: str = "profiles", properties: dict | None = None) -> DataFrame:
     """Append the user store's rows to a relational table and return the rows written.

@@ -74,11 +74,13 @@ def positive_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served_posts(spark: SparkSession, data_dir: str, kit: TextKit, model: PipelineModel,
-                  labelled_comments: DataFrame) -> DataFrame:
+                  labelled_comments: DataFrame, how: str = "inner") -> DataFrame:
+    """Labelled posts with their positive share. ``how="inner"`` serves only posts that have
+    comments (the served table); ``"left"`` keeps the others with null shares."""
     posts = store.post_store(inputs.posts(spark, data_dir, tolerant=True))
     labelled_posts = classify.predict(model, kit.filtered(posts), "post_label")
     shares = classify.positive_share(labelled_comments)
-    served = labelled_posts.join(shares, "message_id", "inner")
+    served = labelled_posts.join(shares, "message_id", how)
     return served.select("message_id", "topic", "create_time", "text", "reposts", "n_comments", "likes",
                          "post_label", "comments", "positive")
 

@@ -41,6 +41,15 @@ def read_labelled_folder(spark, root: str) -> DataFrame:
 ORDER_CSV_OPTIONS = {"sep": ",", "quote": "'", "nullValue": "\\N", "mode": "PERMISSIVE"}
 
 
+def read_csv_inferred(spark, path: str) -> DataFrame:
+    """Read report CSV files with a header, ' quotes, \\N nulls and inferred column types.
+
+    Type inference reads the data twice; for large reports prefer ``order_report`` with an
+    explicit layout.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, quote="'", nullValue="\\N")
+
+
 def order_report(lines: DataFrame, header: list[str]) -> DataFrame:
     """Parse CSV report lines (``line_no``, ``line``) with the given header.
 

@@ -64,3 +64,13 @@ def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None
 def append_rows(df: DataFrame, table_path: str) -> None:
     """Append rows to a plain Parquet table (an export target, not a versioned one)."""
     df.write.mode("append").parquet(table_path)
+
+
+def read_results(spark: SparkSession, source: str, table: str | None = None,
+                 properties: dict | None = None) -> DataFrame | None:
+    """A result table for the report queries: the newest version below a storage path, or,
+    for a ``jdbc:`` URL, the named relational table."""
+    if source.startswith("jdbc:"):
+        from moodlens.sources.jdbc import read_jdbc
+        return read_jdbc(spark, source, table, properties)
+    return read_latest(spark, source if table is None else f"{source.rstrip('/')}/{table}")

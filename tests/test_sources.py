@@ -74,3 +74,13 @@ def test_order_report_header_and_quotes(spark):
     header = reference.report_header(lines)
     got = {r.address: r.total_amount for r in reference.sum_by_address(reference.order_report(lines, header)).collect()}
     assert got == {"台湾,海淀": 10.5, None: -2.0}
+
+
+def test_csv_inferred(spark):
+    root = _fresh()
+    with open(f"{root}/report.csv", "w", encoding="utf-8") as f:
+        f.write("订单编号,收货地址,总金额\n'D1','北京',10.50\n'D2',\\N,-2\n")
+    df = reference.read_csv_inferred(spark, f"{root}/report.csv")
+    assert dict(df.dtypes)["总金额"] == "double"
+    assert {r["订单编号"]: (r["收货地址"], r["总金额"]) for r in df.collect()} == {"D1": ("北京", 10.5),
+                                                                                "D2": (None, -2.0)}
