@@ -81,11 +81,20 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+# The live store is partitioned by a hash bucket of the topic, so a lookup of one topic
+# reads one folder.
+TOPIC_BUCKETS = 64
+
+
+def topic_bucket(topic) -> F.Column:
+    return F.pmod(F.xxhash64(topic), F.lit(TOPIC_BUCKETS)).cast("int")
+
+
 def _append_counts(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "topic", "word",
-                      F.col("count").cast("bigint").alias("number"))
-         .write.mode("append").parquet(store))
+                      F.col("count").cast("bigint").alias("number"), topic_bucket(F.col("topic")).alias("bucket"))
+         .write.mode("append").partitionBy("bucket").parquet(store))
     return write
 
 
@@ -153,7 +162,8 @@ def live_counts(spark: SparkSession, paths: LivePaths) -> DataFrame:
 def lookup_topic(spark: SparkSession, paths: LivePaths, topic: str) -> DataFrame:
     """Resolve a topic to its id and return its live word counts; nothing if unknown."""
     ids = topic_index(spark, paths.index).where(F.col("topic") == F.lit(topic)).select("topic_id")
-    store = spark.read.parquet(paths.store).where(F.col("topic") == F.lit(topic))
+    store = spark.read.parquet(paths.store).where(
+        (F.col("bucket") == topic_bucket(F.lit(topic))) & (F.col("topic") == F.lit(topic)))
     latest = store.groupBy("topic", "word").agg(F.max_by("number", "batch_id").alias("number"))
     with_id = latest.select(F.md5(F.encode("topic", "UTF-8")).alias("topic_id"), "word", "number")
     return with_id.join(F.broadcast(ids), "topic_id", "left_semi").select("word", "number")
@@ -161,7 +171,7 @@ def lookup_topic(spark: SparkSession, paths: LivePaths, topic: str) -> DataFrame
 
 def compact_store(spark: SparkSession, paths: LivePaths, target: str) -> DataFrame:
     """Fold the appended batches into one row per (topic, word), written at ``target``."""
-    folded = (spark.read.parquet(paths.store).groupBy("topic", "word")
+    folded = (spark.read.parquet(paths.store).groupBy("bucket", "topic", "word")
               .agg(F.max("batch_id").alias("batch_id"), F.max_by("number", "batch_id").alias("number")))
-    folded.write.mode("errorifexists").parquet(target)
+    folded.write.mode("errorifexists").partitionBy("bucket").parquet(target)
     return spark.read.parquet(target)
