@@ -397,3 +397,20 @@ def topic_hot_posts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     scored = ranking.heat_score(ranking.minmax_scale(store, list(ranking.HEAT_WEIGHTS)))
     top = ranking.top_per_group(scored, "topic", [F.col("weight").desc(), F.col("message_id").asc()], k)
     return top.select("topic", "rank", "message_id", "weight", "reposts", "n_comments", "likes")
+
+
+def topic_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: stored posts and their summed reposts, comment counts and likes."""
+    return inputs.post_store(spark, data_dir).groupBy("topic").agg(
+        F.count("*").alias("posts"), F.sum("reposts").alias("reposts"),
+        F.sum("n_comments").alias("n_comments"), F.sum("likes").alias("likes"))
+
+
+def comment_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour of arrival on the message bus (UTC), the accepted comment records.
+
+    Comments carry no creation time, so the bus time is the only clock for live volume.
+    """
+    comments = inputs.comments(spark, data_dir)
+    hour = F.date_trunc("hour", F.col("sent_at")).alias("hour")
+    return comments.groupBy("topic", hour).agg(F.count("*").alias("comments"))

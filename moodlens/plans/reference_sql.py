@@ -290,6 +290,15 @@ USER_CELLS_SQL = f"""WITH {_EDIT_BASE}, cells AS (
 EXPORT_STORE_TABLES_SQL = f"WITH {_EDIT_BASE} SELECT * FROM base"
 
 
+TOPIC_ENGAGEMENT_TOTALS_SQL = f"""WITH {POST_STORE_CTE}
+SELECT topic, count(*) AS posts, sum(reposts) AS reposts, sum(n_comments) AS n_comments, sum(likes) AS likes
+FROM post_store GROUP BY topic"""
+
+COMMENT_HOURLY_VOLUME_SQL = f"""WITH {GOOD_COMMENTS_CTE}
+SELECT topic, date_trunc('hour', CAST(sent_at AS TIMESTAMP)) AS hour, count(*) AS comments
+FROM good_comments GROUP BY topic, date_trunc('hour', CAST(sent_at AS TIMESTAMP))"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {
@@ -338,4 +347,6 @@ def all_queries() -> dict[str, str]:
         "clear_user_columns": CLEAR_USER_COLUMNS_SQL,
         "user_cells": USER_CELLS_SQL,
         "export_store_tables": EXPORT_STORE_TABLES_SQL,
+        "topic_engagement_totals": TOPIC_ENGAGEMENT_TOTALS_SQL,
+        "comment_hourly_volume": COMMENT_HOURLY_VOLUME_SQL,
     }
