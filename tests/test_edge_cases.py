@@ -47,6 +47,7 @@ def test_counts_accept_fractions_and_reject_junk(spark):
 
 
 def test_reasons_and_trimming(spark):
+    # Made-up comment records; the third holds deliberately invalid UTF-8 bytes.
     comments = ["topic \t 1\t text \t 9 \r", "only\ttwo", b"t\t1\t\xff\xfe\t9", "t\t1\ttext\twith\ttab"]
     df = spark.createDataFrame([(i + 1, None, v.encode() if isinstance(v, str) else v)
                                 for i, v in enumerate(comments)], "record_id bigint, sent_at timestamp, value binary")
