@@ -359,8 +359,12 @@ def hot_topics(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def posts_without_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored posts that no accepted comment refers to."""
-    commented = inputs.comments(spark, data_dir).select("message_id")
+    """Stored posts that no accepted comment refers to.
+
+    The commented ids are made distinct first (combined on the map side), so a viral post's
+    many comments become one row before the anti join.
+    """
+    commented = inputs.comments(spark, data_dir).select("message_id").distinct()
     return inputs.post_store(spark, data_dir).join(commented, "message_id", "left_anti").select(
         "message_id", "topic", "n_comments")
 
