@@ -1,7 +1,7 @@
-"""Splitting and validating tab-separated raw records with column expressions.
+"""Validating the fields of tab-separated raw records with column expressions.
 
-Fields are cut with ``split_part`` and trimmed with a character-set ``trim``; both are
-native string scans inside generated code, with no regular expression and no lambda.
+Fields are trimmed with a character-set ``trim`` (a native scan inside generated code) and
+checked with small anchored regular expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 EDGE_CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 # A plain decimal number: optional minus, digits, optional fraction (484, -3, 484.0).
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-TAB = "\t"
 
 
 def trim_control(c: Column) -> Column:
@@ -31,27 +30,6 @@ def utf8_ok(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def separated(text: Column, tolerant: bool = False) -> Column:
-    """The record with every run of tabs merged into one tab in tolerant mode."""
-    return F.regexp_replace(text, "\t+", TAB) if tolerant else text
-
-
-def field_count(text: Column) -> Column:
-    """Number of tab-separated fields (empty fields included)."""
-    return F.length(text) - F.length(F.replace(text, F.lit(TAB), F.lit(""))) + 1
-
-
-def field(text: Column, index: int) -> Column:
-    """Field ``index`` (0-based), trimmed; empty when the record is shorter."""
-    return trim_control(F.split_part(text, F.lit(TAB), F.lit(index + 1)))
-
-
-def split_fields(text: Column, tolerant: bool = False) -> Column:
-    """All fields as a trimmed array (split at every tab, or at runs of tabs)."""
-    parts = F.split(text, "\t+" if tolerant else "\t", -1)
-    return F.transform(parts, trim_control)
-
-
 def is_plain_decimal(c: Column) -> Column:
     return F.coalesce(c.rlike(PLAIN_DECIMAL), F.lit(False))
 

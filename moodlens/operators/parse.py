@@ -71,44 +71,43 @@ USER_COLUMNS = USER_LAYOUT.order
 USER_VALUE_COLUMNS = USER_COLUMNS[1:]
 
 
-def _reason(valid: Column, text: Column, layout: RecordLayout) -> Column:
-    number_ok = F.lit(True)
-    for _, idx in layout.numbers:
-        part = fx.field(text, idx)
-        number_ok = number_ok & fx.is_plain_decimal(part) & fx.integer_part(part).isNotNull()
-    flag_ok = F.lit(True)
-    for _, idx in layout.flags:
-        flag_ok = flag_ok & fx.is_flag(fx.field(text, idx))
-    return (
-        F.when(~valid, F.lit("bad_utf8"))
-        .when(fx.field_count(text) < layout.min_fields, F.lit("too_few_fields"))
-        .when(~number_ok, F.lit("bad_number"))
-        .when(~flag_ok, F.lit("bad_flag"))
-    )
+def _field(parts: Column, index: int) -> Column:
+    return fx.trim_control(F.get(parts, index))
 
 
 def parse_records(records: DataFrame, layout: RecordLayout, tolerant: bool = False,
                   keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """All records with typed columns and ``reason`` (null when accepted).
 
-    One projection: fields are cut from the decoded text by position, so the plan stays
-    inside whole-stage code generation and needs no shuffle.
+    The record is split once into an array. The typed fields and the first failing rule are
+    built as one struct and unpacked with a single-row ``inline``: a filter on ``reason`` then
+    stays above the generator instead of being pushed into the scan, where it would split the
+    record again for every rule it checks. The whole parse is one pipelined stage without a
+    shuffle.
     """
-    text = fx.separated(fx.decoded(F.col("value")), tolerant)
+    text = fx.decoded(F.col("value"))
     staged = records.select(*[F.col(c) for c in keep], fx.utf8_ok(F.col("value")).alias("_valid"),
-                            text.alias("_text"))
-    t = F.col("_text")
-    typed = {name: fx.field(t, idx) for name, idx in layout.strings}
+                            F.split(text, "\t+" if tolerant else "\t", -1).alias("_parts"))
+    parts = F.col("_parts")
+    typed = {name: _field(parts, idx) for name, idx in layout.strings}
+    number_ok = F.lit(True)
     for name, idx in layout.numbers:
-        typed[name] = fx.integer_part(fx.field(t, idx))
+        part = _field(parts, idx)
+        typed[name] = fx.integer_part(part)
+        number_ok = number_ok & fx.is_plain_decimal(part) & typed[name].isNotNull()
+    flag_ok = F.lit(True)
     for name, idx in layout.flags:
-        typed[name] = fx.flag_value(fx.field(t, idx))
-    reason = _reason(F.col("_valid"), t, layout)
-    return staged.select(
-        *[F.col(c) for c in keep],
-        *[typed[name].alias(name) for name in layout.order],
-        reason.alias("reason"),
+        part = _field(parts, idx)
+        typed[name] = fx.flag_value(part)
+        flag_ok = flag_ok & fx.is_flag(part)
+    reason = (
+        F.when(~F.col("_valid"), F.lit("bad_utf8"))
+        .when(F.size(parts) < layout.min_fields, F.lit("too_few_fields"))
+        .when(~number_ok, F.lit("bad_number"))
+        .when(~flag_ok, F.lit("bad_flag"))
     )
+    row = F.struct(*[typed[name].alias(name) for name in layout.order], reason.alias("reason"))
+    return staged.select(*[F.col(c) for c in keep], F.inline(F.array(row)))
 
 
 def split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
