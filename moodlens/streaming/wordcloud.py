@@ -92,9 +92,11 @@ def topic_bucket(topic) -> F.Column:
 
 def _append_counts(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "topic", "word",
-                      F.col("count").cast("bigint").alias("number"), topic_bucket(F.col("topic")).alias("bucket"))
-         .write.mode("append").partitionBy("bucket").parquet(store))
+        rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "topic", "word",
+                            F.col("count").cast("bigint").alias("number"),
+                            topic_bucket(F.col("topic")).alias("bucket"))
+        # One writer per bucket: a batch adds at most one file to each bucket folder.
+        rows.repartition(TOPIC_BUCKETS, "bucket").write.mode("append").partitionBy("bucket").parquet(store)
     return write
 
 
@@ -121,12 +123,16 @@ def _index_topics(index: str, quarantine: str):
 def start_live_word_cloud(spark: SparkSession, source: str, paths: LivePaths, kit: TextKit,
                           trigger: str | None = "5 seconds",
                           max_files_per_trigger: int | None = None,
-                          base_path: str | None = None) -> list[StreamingQuery]:
+                          base_path: str | None = None, spread_to: int | None = None) -> list[StreamingQuery]:
     """Start the counting and indexing queries; returns both handles."""
     use_rocksdb_state(spark)
     stream = comment_stream(spark, source, max_files_per_trigger, base_path)
     parsed = parse_records(stream, COMMENT_LAYOUT)
-    good = parsed.where(F.col("reason").isNull())
+    # Sources often have few partitions (a bus topic's partitions, a few files per trigger);
+    # the Python segmentation costs far more per record than a round-robin shuffle, so the
+    # accepted comments are spread over every core first.
+    spread_to = spread_to or max(spark.sparkContext.defaultParallelism, 1)
+    good = parsed.where(F.col("reason").isNull()).select("topic", "text").repartition(spread_to)
     tokens = sg.remove_stop_tokens(kit.segmenter.tokens(F.col("text")), kit.stops)
     words = good.select("topic", F.explode_outer(tokens).alias("word")).where(F.length("word") > 0)
     counts = words.groupBy("topic", "word").count()
