@@ -418,3 +418,17 @@ def comment_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = inputs.comments(spark, data_dir)
     hour = F.date_trunc("hour", F.col("sent_at")).alias("hour")
     return comments.groupBy("topic", hour).agg(F.count("*").alias("comments"))
+
+
+def verified_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commenter region code: accepted comment records by stored profiles, how many of
+    them come from verified profiles, and that share. Comments are counted per user before
+    the profile join, so a prolific commenter adds one joined row."""
+    per_user = inputs.comments(spark, data_dir).groupBy("uid").agg(F.count("*").alias("n"))
+    profile = inputs.user_store(spark, data_dir).select("uid", "verified", "location")
+    joined = per_user.join(profile, "uid", "inner").withColumn("code", region_code(F.col("location")))
+    grouped = joined.groupBy("code").agg(
+        F.sum("n").alias("comments"), F.sum(F.when(F.col("verified"), F.col("n")).otherwise(0)).alias("verified"))
+    return grouped.select("code", F.col("comments").cast("bigint").alias("comments"),
+                          F.col("verified").cast("bigint").alias("verified"),
+                          (F.col("verified") / F.col("comments")).alias("verified_share"))

@@ -299,6 +299,14 @@ SELECT topic, date_trunc('hour', CAST(sent_at AS TIMESTAMP)) AS hour, count(*) A
 FROM good_comments GROUP BY topic, date_trunc('hour', CAST(sent_at AS TIMESTAMP))"""
 
 
+VERIFIED_SHARE_BY_REGION_SQL = f"""WITH {_JOINED}, coded AS (
+  SELECT CAST({_REGION_CASE} AS INTEGER) AS code, verified FROM joined
+)
+SELECT code, count(*) AS comments, count(*) FILTER (WHERE verified) AS verified,
+  CAST(count(*) FILTER (WHERE verified) AS DOUBLE) / count(*) AS verified_share
+FROM coded GROUP BY code"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {
@@ -349,4 +357,5 @@ def all_queries() -> dict[str, str]:
         "export_store_tables": EXPORT_STORE_TABLES_SQL,
         "topic_engagement_totals": TOPIC_ENGAGEMENT_TOTALS_SQL,
         "comment_hourly_volume": COMMENT_HOURLY_VOLUME_SQL,
+        "verified_share_by_region": VERIFIED_SHARE_BY_REGION_SQL,
     }
