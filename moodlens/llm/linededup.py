@@ -111,8 +111,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     runs = stored(repeated_runs(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"),
                                                         "runs"), "runs")
     names = [c for c in docs.columns if c != "deleted"]
+    # The runs grow with the corpus, so they meet the texts in a merge join, never a broadcast.
     joined = docs.select(*names, F.xxhash64("text").alias("_text_key")).join(
-        runs, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key")), "left")
+        runs.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key")), "left")
     numbers = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))))
     joined = joined.withColumn("deleted", F.coalesce(numbers, F.array().cast("array<int>")))
     lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))

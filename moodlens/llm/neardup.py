@@ -33,7 +33,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept for the words seen last."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -145,9 +145,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     made = rows.mapInArrow(lambda batches: _sketches(shingle_words, batches), SKETCH)
     sketches = stored(made.withColumn("uid", F.monotonically_increasing_id()), "sketches")
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("uid").alias("uid"), F.min("doc_id").alias("least_doc")), "sets")
+        F.min("uid").alias("uid"), F.min("doc_id").alias("least_doc"), F.any_value("bands").alias("bands")), "sets")
 
-    bands = sketches.join(sets.select("uid"), "uid", "left_semi").select("uid", F.explode("bands").alias("band"))
+    bands = sets.select("uid", F.explode("bands").alias("band"))
     full = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     met = stored(bands.join(full, "band"), "buckets")
     # A bucket's hub is the member that meets most others: as a rule, the text that the rest derive from.
@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     groups = stored(met.join(hubs, "band").select("hub", "uid").distinct(), "groups")
 
     # Large groups are cut into blocks, and every pair of blocks is compared in a task of its own.
-    members = groups.join(sketches.select("uid", "n_shingles", "shingles"), "uid")
+    # Their number grows with the corpus, so they meet their shingles in a merge join, never a broadcast.
+    members = groups.hint("merge").join(sketches.select("uid", "shingles"), "uid")
     sizes = groups.join(sketches.select("uid", "n_shingles"), "uid").groupBy("hub").agg(
         F.ceil(F.sum("n_shingles") / CELL_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("uid"), F.col("blocks")).cast("int")
@@ -187,4 +188,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
         F.col("least.doc_id").alias("_doc"), F.col("least.text_key").alias("_key")), "kept-documents")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key"))
-    return keyed.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    return keyed.join(keep.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)

@@ -21,8 +21,8 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 50, 50
 SYMBOLS = "#*$%&|<>"
 # Share of a group that the estimate rests on, rounds of concentration, and the chance that a normal document is rejected.
 SHARE, ROUNDS, TAIL = 0.75, 5, 1e-6
-# The least spread, in the units of the features, that a group is taken to have. A repeated line or two is normal.
-SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.05, "repeated_lines": 0.3, "repeated_words": 0.2}
+# Spread that every group has besides its own, in the units of the features. A repeated line or two is normal.
+SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.04, "repeated_lines": 0.3, "repeated_words": 0.2}
 # Steps of squared distance per doubling.
 STEPS = 16
 
@@ -76,9 +76,8 @@ def chi_squared_quantile(p: float, freedom: int) -> float:
 def concentrated(steps: pd.DataFrame, share: float, spread: np.ndarray) -> tuple[list[float], list[float]]:
     """Centre and inverse covariance of the ``share`` of documents with the smallest distances.
 
-    ``steps`` has a row per step of distance: its number, count, sums, and sums of products. A weak
-    prior with ``spread`` keeps small or constant groups regular. The covariance is scaled so that
-    the middle document has the distance that a normal law gives it.
+    ``steps`` has a row per step of distance: its number, count, sums, and sums of products. The
+    variances get ``spread`` squared on top, as a group can be small or constant.
     """
     d = len(spread)
     steps = steps.sort_values("step")
@@ -87,8 +86,7 @@ def concentrated(steps: pd.DataFrame, share: float, spread: np.ndarray) -> tuple
     weight = (part * n).sum()
     centre = part @ np.stack(steps["sums"]) / weight
     products = (part @ np.stack(steps["products"])).reshape(d, d) / weight - np.outer(centre, centre)
-    covariance = (weight * products + 2 * d * np.diag(spread ** 2)) / (weight + 2 * d)
-    return centre.tolist(), np.linalg.inv(covariance).ravel().tolist()
+    return centre.tolist(), np.linalg.inv(products + np.diag(spread ** 2)).ravel().tolist()
 
 
 def outlier_distances(stats: DataFrame, share: float = SHARE, rounds: int = ROUNDS) -> DataFrame:
