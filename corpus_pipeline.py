@@ -7,9 +7,10 @@ stage before it kept. All but the last return the columns of the documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlens.llm import language, linededup, mixing, neardup, tokens
-from moodlens.llm.common import stored
+from moodlens.llm.common import WORD, stored
 from moodlens.sources.inputs import input_table
 
 
@@ -19,8 +20,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete line runs that stand earlier in the corpus from the texts."""
-    return linededup.drop_repeated_lines(docs).select(*docs.columns)
+    """Delete line runs that stand earlier in the corpus from the texts, and documents of which nothing is left."""
+    left = linededup.drop_repeated_lines(docs).where((F.size("deleted") == 0) | F.col("text").rlike(WORD))
+    return left.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,15 @@ def unit_hash(*cols) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) * F.lit(2.0 ** -53)
 
 
+def some_rows(df: DataFrame, rows: int, seed: int = 11) -> DataFrame:
+    """All of ``df`` if it has at most ``rows`` rows, else about that many, chosen at random.
+
+    Each task picks its own, so no more than the sample travels.
+    """
+    total = df.count()
+    return df if total <= rows else df.sample(fraction=rows / total, seed=seed)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

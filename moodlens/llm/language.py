@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import stored, unit_hash
+from moodlens.llm.common import some_rows, stored
 
 TRAIN_ROWS = 4000
 SLOTS = 1 << 15
@@ -54,9 +54,8 @@ def train(rows: list[tuple[str, str]], slots: int = SLOTS) -> tuple[list[str], n
 
 
 def fit_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
-    """Train on at most ``train_rows`` documents with a declared language, chosen by hash."""
-    rows = (docs.where("declared is not null and text is not null").select("text", "declared")
-            .orderBy(F.xxhash64("text", F.lit(11)), "declared").limit(train_rows).collect())
+    """Train on a random sample of about ``train_rows`` documents with a declared language."""
+    rows = some_rows(docs.where("declared is not null and text is not null").select("text", "declared"), train_rows).collect()
     return train([(r["text"], r["declared"]) for r in rows]) if rows else (["und"], np.zeros((SLOTS, 1)))
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import stored
+from moodlens.llm.common import some_rows, stored
 
 SAMPLE_ROWS, BRANCHES, LEAF_ROWS = 20_000, 8, 300
 RECALL = 0.96
@@ -129,15 +129,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     """``query_id, rank, vec_id, score``: for each query, the ``k`` nearest rows of ``vectors`` found.
 
     Both tables have ``vec_id`` and ``embedding``. A row is never its own neighbour. Vectors that are
-    null, zero or not finite take no part. The tree is fitted on ``sample_rows`` vectors, chosen by
-    hash, and holds all of them.
+    null, zero or not finite take no part. The tree is fitted on a random sample of about
+    ``sample_rows`` vectors, and holds all of them.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
     vectors, queries = clean(vectors), clean(queries)
     answer = "query_id long, vec_id long, score double"
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    sample = some_rows(vectors, sample_rows).toPandas()
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.stack(sample["embedding"])

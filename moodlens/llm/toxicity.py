@@ -165,17 +165,16 @@ def scaled(exact: float, fuzzy: float, quoted: float) -> list[float]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
-    """Terms and weights from at most ``train_rows`` documents of each label, chosen by hash.
+    """Terms and weights from a random sample of about ``train_rows`` documents of each label.
 
     Half of them give the terms, and the others the weights.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("_doc"), "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    picked = [labels.where(F.col("toxic") == t).orderBy(F.xxhash64("_doc"), "_doc").limit(train_rows) for t in (0, 1)]
-    picked = F.broadcast(picked[0].union(picked[1]))  # 2 * train_rows ids and labels
-    rows = (docs.join(picked, F.col("doc_id") == F.col("_doc")).where("text is not null")
-            .select("text", F.col("toxic").cast("int").alias("toxic"), (F.xxhash64("doc_id", F.lit(5)) % 2 == 0).alias("for_terms"))
-            .orderBy(F.xxhash64("text")).limit(2 * train_rows).collect())
+    picked = labels.sampleBy("toxic", {label: min(1.0, train_rows / n) for label, n in counts.items()}, seed=11)
+    picked = F.broadcast(picked)  # about 2 * train_rows ids and labels
+    rows = (docs.join(picked, F.col("doc_id") == F.col("_doc")).where("text is not null").select(
+        "text", F.col("toxic").cast("int").alias("toxic"), (F.xxhash64("doc_id", F.lit(5)) % 2 == 0).alias("for_terms")).collect())
     terms = learn_terms([(set(LETTERS.findall(r["text"].lower())), r["toxic"]) for r in rows if r["for_terms"]])
     lexicon = Lexicon(terms)
     rest = [r for r in rows if not r["for_terms"]]
