@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.codes import NEGATIVE, POSITIVE
+from moodlens.sources.storage import complete_versions, mark_complete, new_version
 
 FEATURE_WIDTH = 1 << 16
 SENTIMENT_LABELS = (POSITIVE, NEGATIVE)
@@ -43,29 +44,26 @@ def predict(model: PipelineModel, docs: DataFrame, out: str = "label") -> DataFr
         "predicted_label", out)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/metadata/_SUCCESS")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 _LOADED: dict = {}
 
 
 def train_or_load(spark: SparkSession, path: str, train) -> PipelineModel:
-    """Load the model saved at ``path``; otherwise call ``train()`` and save its result.
+    """Load the newest model saved below ``path``; otherwise call ``train()`` and save its result.
 
+    A save is marked as complete at its end, so an interrupted one is passed over.
     A model once loaded or trained is kept for the rest of the Spark application.
     """
     key = (spark.sparkContext.applicationId, path)
     if key in _LOADED:
         return _LOADED[key]
-    if _exists(spark, path):
-        model = PipelineModel.load(path)
+    versions = complete_versions(spark, path)
+    if versions:
+        model = PipelineModel.load(f"{path}/{versions[-1]}")
     else:
         model = train()
-        model.write().save(path)
+        version = f"{path}/{new_version()}"
+        model.write().save(version)
+        mark_complete(spark, version)
     _LOADED[key] = model
     return model
 

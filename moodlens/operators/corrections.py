@@ -91,7 +91,9 @@ def _existence_before(edits: DataFrame, present: DataFrame, key: str, chunk_size
     entry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     entry = chunks.select(key, "_chunk", F.last("_end", ignorenulls=True).over(entry_w).alias("_entry"))
     inner_w = Window.partitionBy(key, "_chunk").orderBy("edit_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (staged.join(entry, [key, "_chunk"], "left").join(present, key, "left")
+    # The base table meets the few chunk rows of a key, not its edits.
+    entry = entry.join(present, key, "left")
+    return (staged.join(entry, [key, "_chunk"], "left")
             .withColumn("_prev", F.last("_sets", ignorenulls=True).over(inner_w))
             .withColumn("_before", F.coalesce(F.col("_prev"), F.col("_entry"), F.col("_in_base"), F.lit(False)))
             .withColumn("_after", F.coalesce(F.col("_sets"), F.col("_before"))))

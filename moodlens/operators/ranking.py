@@ -27,7 +27,7 @@ def minmax_scale(df: DataFrame, columns: list[str]) -> DataFrame:
         if lo is None or hi is None or lo == hi:
             scaled = F.lit(0.5)
         else:
-            scaled = (F.col(c) - F.lit(lo)).cast("double") / F.lit(float(hi - lo))
+            scaled = (F.col(c).cast("double") - F.lit(float(lo))) / F.lit(float(hi - lo))
         out = out.withColumn(f"scaled_{c}", scaled)
     return out
 

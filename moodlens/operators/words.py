@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlens.sources.storage import stored
+
 HASH_WIDTH = 1 << 18
 
 
@@ -86,8 +88,8 @@ def hashed_term_frequencies(docs: DataFrame, key: str, tokens: str = "tokens",
                             width: int = HASH_WIDTH) -> DataFrame:
     """Per document: distinct hashed slots in ascending order and the token count per slot.
 
-    The slot is ``pmod(murmur3(word), width)``, the same hash MLlib's HashingTF uses, so the
-    result lines up with HashingTF vectors. Computed per row without a shuffle.
+    The slot is ``pmod(hash(word), width)`` with Spark's ``hash`` function, whose slots differ from
+    those of MLlib's HashingTF. Computed per row without a shuffle.
     """
     slots = F.transform(F.col(tokens), lambda t: F.pmod(F.hash(t), F.lit(width)).cast("int"))
     staged = docs.select(key, slots.alias("_slots"))
@@ -114,11 +116,12 @@ def idf_expr(n_docs: int, df_col):
 def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens") -> tuple[DataFrame, int, DataFrame]:
     """(weights, N, document frequencies) with idf = ln((N + 1) / (df + 1)).
 
-    Weights are ``(key, word, tf, idf, weight)`` with weight = tf × idf.
+    Weights are ``(key, word, tf, idf, weight)`` with weight = tf × idf. The counts are stored first:
+    the texts are then cut into words once, and Spark can split a very common word in the join.
     """
     n_docs = docs.count()
-    tf = term_frequencies(docs, key, tokens)
-    dfs = document_frequencies(tf)
+    tf = stored(term_frequencies(docs, key, tokens), "term-counts")
+    dfs = stored(document_frequencies(tf), "document-counts")
     weights = tf.join(dfs, "word").select(
         key, "word", "tf", idf_expr(n_docs, F.col("df")).alias("idf"))
     weights = weights.withColumn("weight", F.col("tf") * F.col("idf"))
@@ -127,7 +130,7 @@ def tf_idf(docs: DataFrame, key: str, tokens: str = "tokens") -> tuple[DataFrame
 
 def score_with_idf(docs: DataFrame, key: str, n_docs: int, dfs: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Weight new documents with fitted document frequencies; unseen words have df = 0."""
-    tf = term_frequencies(docs, key, tokens)
+    tf = stored(term_frequencies(docs, key, tokens), "term-counts")
     joined = tf.join(dfs, "word", "left")
     weight = F.col("tf") * idf_expr(n_docs, F.coalesce(F.col("df"), F.lit(0)))
     return joined.select(key, "word", "tf", weight.alias("weight"))

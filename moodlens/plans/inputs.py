@@ -1,7 +1,7 @@
 """Typed views of the raw input tables in a data folder.
 
-Each function reads the raw Parquet table(s) it needs and applies the parsers; nothing is
-materialised, so Catalyst prunes and fuses the whole plan from scan to result.
+The parsed views are plans over the raw tables. The keyed stores are written once for each state of
+their input files and then read, so reports scan them with pruned columns and pushed filters.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodlens.operators import parse, store
 from moodlens.sources.inputs import input_table
 from moodlens.sources.reference import labelled_corpus, stop_word_list
+from moodlens.sources.storage import stored_once
 
 
 def posts(spark: SparkSession, data_dir: str, tolerant: bool = False) -> DataFrame:
@@ -41,20 +42,25 @@ def commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.parse_topic_commenters(input_table(spark, data_dir, "commenter_records"))[0]
 
 
+def _store(spark: SparkSession, data_dir: str, name: str, table: str, build) -> DataFrame:
+    return stored_once(spark, name, f"{data_dir.rstrip('/')}/{table}.parquet", build)
+
+
 def post_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.post_store(posts(spark, data_dir))
+    return _store(spark, data_dir, "posts", "post_records", lambda: store.post_store(posts(spark, data_dir)))
 
 
 def tolerant_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.post_store(posts(spark, data_dir, tolerant=True))
+    return _store(spark, data_dir, "tolerant_posts", "post_records",
+                  lambda: store.post_store(posts(spark, data_dir, tolerant=True)))
 
 
 def comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.comment_store(comments(spark, data_dir))
+    return _store(spark, data_dir, "comments", "comment_records", lambda: store.comment_store(comments(spark, data_dir)))
 
 
 def user_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.user_store(users(spark, data_dir))
+    return _store(spark, data_dir, "users", "user_records", lambda: store.user_store(users(spark, data_dir)))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

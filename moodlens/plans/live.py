@@ -5,29 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlens.plans.text import text_kit
-from moodlens.session import fresh_work_path
+from moodlens.session import folder_key, work_path
 from moodlens.streaming import feeds, wordcloud
 
 
-def _live(spark: SparkSession, data_dir: str) -> wordcloud.LivePaths:
-    root = fresh_work_path(spark, "live")
+def _job_root(spark: SparkSession, data_dir: str, job: str, root: str | None) -> str:
+    """Where a job keeps its output and progress: a fixed folder per job and input, so that the
+    next run goes on where the last one stopped."""
+    return root or work_path(spark, "live", job, folder_key(data_dir))
+
+
+def _live(spark: SparkSession, data_dir: str, root: str | None = None) -> wordcloud.LivePaths:
+    root = _job_root(spark, data_dir, "word-cloud", root)
     paths = wordcloud.LivePaths(store=f"{root}/store", index=f"{root}/index",
                                 quarantine=f"{root}/quarantine", checkpoint=f"{root}/checkpoint")
     base = data_dir.rstrip("/")
     queries = wordcloud.start_live_word_cloud(spark, f"{base}/comment_records.parquet*", paths,
-                                              text_kit(spark, data_dir), trigger="availableNow", base_path=base)
+                                              text_kit(spark, data_dir), trigger="availableNow", base_path=base,
+                                              spread_to=int(spark.conf.get("spark.sql.shuffle.partitions")))
     wordcloud.run_until_caught_up(queries)
     return paths
 
 
-def live_topic_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_word_cloud(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: running word counts per topic over the whole comment stream."""
-    return wordcloud.live_counts(spark, _live(spark, data_dir))
+    return wordcloud.live_counts(spark, _live(spark, data_dir, root))
 
 
-def live_topic_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: one stable id per topic seen on the comment stream."""
-    return wordcloud.topic_index(spark, _live(spark, data_dir).index)
+    return wordcloud.topic_index(spark, _live(spark, data_dir, root).index)
 
 
 def live_word_cloud_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
@@ -35,9 +42,9 @@ def live_word_cloud_lookup(spark: SparkSession, data_dir: str, topic: str = "高
     return wordcloud.lookup_topic(spark, _live(spark, data_dir), topic)
 
 
-def clean_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_log_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: log messages cut to their payload, one row per bus message."""
-    root = fresh_work_path(spark, "logs")
+    root = _job_root(spark, data_dir, "logs", root)
     base = data_dir.rstrip("/")
     q = feeds.start_clean_logs(spark, f"{base}/feed_records.parquet*", f"{root}/out", f"{root}/checkpoint",
                                base_path=base)
@@ -45,9 +52,9 @@ def clean_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: word counts within each micro-batch of the word feed."""
-    root = fresh_work_path(spark, "words")
+    root = _job_root(spark, data_dir, "words", root)
     base = data_dir.rstrip("/")
     q = feeds.start_batch_word_counts(spark, f"{base}/feed_records.parquet*", f"{root}/out",
                                       f"{root}/checkpoint", trigger="availableNow", base_path=base)

@@ -18,10 +18,10 @@ from moodlens.plans import inputs
 from moodlens.plans.text import comment_tokens as _comment_tokens
 from moodlens.plans.text import post_tokens as _post_tokens
 from moodlens.plans.text import text_kit
-from moodlens.session import work_path
+from moodlens.session import folder_key, work_path
 from moodlens.sources import reference
 from moodlens.sources.inputs import input_table
-from moodlens.sources.storage import replace_table
+from moodlens.sources.storage import read_latest, replace_table
 
 
 # --- parsing and ingest ---------------------------------------------------------------
@@ -196,7 +196,7 @@ def topic_location_rows(spark: SparkSession, data_dir: str, combine: str = "max"
 
 def topic_location_table(spark: SparkSession, data_dir: str, combine: str = "max") -> DataFrame:
     """Job: per topic, commenters by region code as one wide row."""
-    return replace_table(topic_location_rows(spark, data_dir, combine), work_path(spark, "results", "location"))
+    return replace_table(topic_location_rows(spark, data_dir, combine), _result(spark, data_dir, "location"))
 
 
 def topic_location_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,25 @@ def commenter_demographics_rows(spark: SparkSession, data_dir: str) -> DataFrame
 def commenter_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: per topic, commenters in total, by gender and by verification."""
     return replace_table(commenter_demographics_rows(spark, data_dir),
-                         work_path(spark, "results", "comment_user"))
+                         _result(spark, data_dir, "comment_user"))
+
+
+def _result(spark: SparkSession, data_dir: str, name: str) -> str:
+    return work_path(spark, "results", folder_key(data_dir), name)
+
+
+def topic_regions_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
+    """One topic's comments per named region, from the stored location table; it is written if there is none."""
+    table = read_latest(spark, _result(spark, data_dir, "location"))
+    table = topic_location_table(spark, data_dir) if table is None else table
+    return audience.location_map(table.where(F.col("topic") == F.lit(topic))).select("region", "num")
+
+
+def topic_demographics_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
+    """One topic's commenters by gender and verification, from the stored table; it is written if there is none."""
+    table = read_latest(spark, _result(spark, data_dir, "comment_user"))
+    table = commenter_demographics(spark, data_dir) if table is None else table
+    return table.where(F.col("topic") == F.lit(topic))
 
 
 def demographic_shares(spark: SparkSession, data_dir: str) -> DataFrame:

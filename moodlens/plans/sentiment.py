@@ -3,7 +3,6 @@ posts, compute each post's positive share and write the served tables."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from moodlens.functions.codes import POSITIVE, post_day, post_verdict, region_co
 from moodlens.operators import classify, parse, store
 from moodlens.plans import inputs
 from moodlens.plans.text import TextKit, corpus_tokens, text_kit
-from moodlens.session import work_path
+from moodlens.session import folder_key, work_path
 from moodlens.sources.inputs import input_table
 from moodlens.sources.storage import replace_table
 
@@ -21,8 +20,7 @@ TASK_LABELS = {"sentiment": classify.SENTIMENT_LABELS, "news": classify.NEWS_LAB
 
 
 def _model_path(spark: SparkSession, data_dir: str, task: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"{task}-{digest}")
+    return work_path(spark, "models", f"{task}-{folder_key(data_dir)}")
 
 
 def task_model(spark: SparkSession, data_dir: str, task: str, kit: TextKit | None = None) -> PipelineModel:
@@ -77,7 +75,7 @@ def _served_posts(spark: SparkSession, data_dir: str, kit: TextKit, model: Pipel
                   labelled_comments: DataFrame, how: str = "inner") -> DataFrame:
     """Labelled posts with their positive share. ``how="inner"`` serves only posts that have
     comments (the served table); ``"left"`` keeps the others with null shares."""
-    posts = store.post_store(inputs.posts(spark, data_dir, tolerant=True))
+    posts = inputs.tolerant_post_store(spark, data_dir)
     labelled_posts = classify.predict(model, kit.filtered(posts), "post_label")
     shares = classify.positive_share(labelled_comments)
     served = labelled_posts.join(shares, "message_id", how)
@@ -155,7 +153,7 @@ def post_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: assign every post (tolerant parse, latest record) one news category."""
     kit = text_kit(spark, data_dir)
     model = task_model(spark, data_dir, "news", kit)
-    posts = store.post_store(inputs.posts(spark, data_dir, tolerant=True))
+    posts = inputs.tolerant_post_store(spark, data_dir)
     labelled = classify.predict(model, kit.filtered(posts), "category").select("message_id", "category")
     return replace_table(labelled, work_path(spark, "results", "post_category"))
 
@@ -193,7 +191,7 @@ def category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     record per post, as categorised by post_categories); a null day is its own group."""
     kit = text_kit(spark, data_dir)
     model = task_model(spark, data_dir, "news", kit)
-    posts = store.post_store(inputs.posts(spark, data_dir, tolerant=True))
+    posts = inputs.tolerant_post_store(spark, data_dir)
     labelled = classify.predict(model, kit.filtered(posts), "category")
     days = labelled.withColumn("day", post_day(F.col("create_time")))
     return days.groupBy("category", "day").agg(F.count("*").alias("posts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions import segment as sg
 from moodlens.plans import inputs
+from moodlens.sources.storage import files_key
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -47,8 +48,9 @@ _KITS: dict = {}
 
 
 def text_kit(spark: SparkSession, data_dir: str) -> TextKit:
-    """The lexicon and stop list of a data folder; loaded once per Spark application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The lexicon and stop list of a data folder; loaded again only when their files change."""
+    files = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("lexicon", "stop_words")]
+    key = (spark.sparkContext.applicationId, files_key(spark, *files))
     kit = _KITS.get(key)
     if kit is None:
         segmenter = sg.make_segmenter(spark, inputs.lexicon(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts])
 
 
+def folder_key(data_dir: str) -> str:
+    """A short name for a data folder, for what is kept per folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder below the shared checkpoint folder, for one run."""
     return work_path(spark, "runs", f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -15,7 +15,7 @@ def stop_word_list(stop_words: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def labelled_corpus(texts: DataFrame) -> DataFrame:
-    """Training documents with ``task`` (second folder) and ``label`` (the file's folder).
+    """Training documents with ``task`` (the folder above) and ``label`` (the file's folder).
 
     Paths look like ``corpus/<task>/<label>/<id>.txt``. The text loses a leading byte-order
     mark and has CR LF and lone CR turned into LF.
@@ -24,16 +24,19 @@ def labelled_corpus(texts: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace(F.col("text"), "^\ufeff", ""), "\r\n?", "\n")
     return texts.select(
         "doc_id",
-        F.get(parts, 1).alias("task"),
+        F.get(parts, F.size(parts) - 3).alias("task"),
         F.element_at(parts, -2).alias("label"),
         text.alias("text"),
     )
 
 
 def read_labelled_folder(spark, root: str) -> DataFrame:
-    """Read a folder tree of text files into ``(doc_id, path, text)``, one row per file."""
+    """Read a folder tree of text files into ``(doc_id, path, text)``, one row per file, paths relative to ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    below = F.substring_index(F.col("_metadata.file_path"), f"{full.rstrip('/')}/", -1)
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+        below.alias("path"), F.col("value").alias("text"))
     return files.select(F.xxhash64("path").alias("doc_id"), "path", "text")
 
 

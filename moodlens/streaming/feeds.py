@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlens.functions.fields import trim_control
+from moodlens.streaming.wordcloud import table_exists, with_trigger
 
 FEED_SCHEMA = "topic STRING, partition INT, offset BIGINT, sent_at TIMESTAMP, key BINARY, value BINARY"
 LOG_MARKER = ">>>"
@@ -43,53 +44,67 @@ def log_payload(text: Column) -> Column:
                   trim_control(F.split_part(text, F.lit(LOG_MARKER), F.lit(2)))).otherwise(text)
 
 
-def clean_logs(stream: DataFrame) -> DataFrame:
-    """Deduplicated log messages cut to their payload, keyed ``logProcessor``."""
-    unique = stream.dropDuplicates(["partition", "offset"])
-    return unique.select("partition", "offset", F.lit(LOG_KEY).alias("key"),
-                         log_payload(F.col("value").cast("string")).alias("value"))
+def clean_logs(messages: DataFrame) -> DataFrame:
+    """Log messages cut to their payload, keyed ``logProcessor``."""
+    return messages.select("partition", "offset", F.lit(LOG_KEY).alias("key"),
+                           log_payload(F.col("value").cast("string")).alias("value"))
 
 
-def start_clean_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
+def _new_messages(batch: DataFrame, seen: str) -> DataFrame:
+    """The batch's messages that are not in the table ``seen`` yet, each once."""
+    fresh = batch.dropDuplicates(["partition", "offset"])
+    if table_exists(batch.sparkSession, seen):
+        written = batch.sparkSession.read.parquet(seen).select("partition", "offset")
+        fresh = fresh.join(written, ["partition", "offset"], "left_anti")
+    return fresh
+
+
+def _feed(spark: SparkSession, source: str | DataFrame, topic: str, base_path: str | None) -> DataFrame:
+    return source if isinstance(source, DataFrame) else feed_stream(spark, source, topic, base_path=base_path)
+
+
+def start_clean_logs(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                      trigger: str | None = "availableNow", sink: str = "parquet",
                      sink_options: dict | None = None, base_path: str | None = None) -> StreamingQuery:
     """Stream cleaned log messages to a Parquet folder (or a Kafka topic with ``sink="kafka"``).
 
-    Redelivered messages are dropped with streaming deduplication on (partition, offset); the
-    seen keys live in the RocksDB state store under the checkpoint.
+    ``source`` is a path of Parquet files or any stream of feed rows. In the Parquet folder every
+    message stands once: redelivered ones are found in what has been written, however late they
+    come, so no state grows with the stream. A Kafka topic gets each message as often as it came.
     """
-    from moodlens.streaming.wordcloud import use_rocksdb_state
-    use_rocksdb_state(spark)
-    cleaned = clean_logs(feed_stream(spark, source, "app_log", base_path=base_path))
-    writer = cleaned.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") else writer.trigger(
-        processingTime=trigger)
+    stream = _feed(spark, source, "app_log", base_path)
     if sink == "kafka":
-        out = cleaned.select(F.col("key"), F.col("value"))
-        writer = out.writeStream.option("checkpointLocation", checkpoint).format("kafka")
+        writer = clean_logs(stream).select("key", "value").writeStream.format("kafka")
         for k, v in (sink_options or {}).items():
             writer = writer.option(k, v)
-        return writer.start()
-    return writer.format("parquet").option("path", output).start()
+    else:
+        writer = stream.writeStream.foreachBatch(
+            lambda batch, _: clean_logs(_new_messages(batch, output)).write.mode("append").parquet(output))
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
 def _count_batch(output: str):
+    """Count each batch's new messages. Which messages a batch counted is kept beside the counts."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        words = batch.select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("word"))
+        seen = f"{output}-messages"
+        earlier = batch.sparkSession.read.parquet(seen).where(F.col("batch_id") < batch_id) if table_exists(
+            batch.sparkSession, seen) else None
+        fresh = batch.dropDuplicates(["partition", "offset"])
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        words = fresh.select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("word"))
         counts = words.where(F.length("word") > 0).groupBy("word").agg(F.count("*").alias("count"))
-        counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count").write.mode(
-            "append").parquet(output)
+        counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count").write.mode("append").parquet(output)
+        fresh.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "partition", "offset").write.mode("append").parquet(seen)
     return write
 
 
-def start_batch_word_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+def start_batch_word_counts(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                             trigger: str | None = "2 seconds", base_path: str | None = None) -> StreamingQuery:
-    """Count space-separated words within each micro-batch of the word feed."""
-    stream = feed_stream(spark, source, "word_feed", base_path=base_path)
+    """Count space-separated words within each micro-batch of the word feed; a redelivered message counts once."""
+    stream = _feed(spark, source, "word_feed", base_path)
     writer = stream.writeStream.foreachBatch(_count_batch(output)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") else writer.trigger(
-        processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger).start()
 
 
 def batch_word_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -75,7 +75,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger is None or trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -100,7 +100,7 @@ def _append_counts(store: str):
     return write
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -113,33 +113,36 @@ def _index_topics(index: str, quarantine: str):
             F.lit(batch_id).cast("bigint").alias("batch_id"), "record_id", "reason").write.mode(
             "append").parquet(quarantine)
         topics = batch.where(F.col("reason").isNull()).select("topic").distinct()
-        if _table_exists(spark, index):
+        if table_exists(spark, index):
             topics = topics.join(spark.read.parquet(index).select("topic"), "topic", "left_anti")
         topics.select("topic", F.md5(F.encode("topic", "UTF-8")).alias("topic_id")).write.mode(
             "append").parquet(index)
     return write
 
 
-def start_live_word_cloud(spark: SparkSession, source: str, paths: LivePaths, kit: TextKit,
+def start_live_word_cloud(spark: SparkSession, source: str | DataFrame, paths: LivePaths, kit: TextKit,
                           trigger: str | None = "5 seconds",
                           max_files_per_trigger: int | None = None,
                           base_path: str | None = None, spread_to: int | None = None) -> list[StreamingQuery]:
-    """Start the counting and indexing queries; returns both handles."""
+    """Start the counting and indexing queries; returns both handles.
+
+    ``source`` is a path of Parquet files, or any stream of raw comment records, such as one that
+    ``comment_stream`` reads from Kafka. ``spread_to`` deals each batch into so many partitions
+    before segmentation, for sources that have few.
+    """
     use_rocksdb_state(spark)
-    stream = comment_stream(spark, source, max_files_per_trigger, base_path)
+    stream = source if isinstance(source, DataFrame) else comment_stream(spark, source, max_files_per_trigger, base_path)
     parsed = parse_records(stream, COMMENT_LAYOUT)
-    # Sources often have few partitions (a bus topic's partitions, a few files per trigger);
-    # the Python segmentation costs far more per record than a round-robin shuffle, so the
-    # accepted comments are spread over every core first.
-    spread_to = spread_to or max(spark.sparkContext.defaultParallelism, 1)
-    good = parsed.where(F.col("reason").isNull()).select("topic", "text").repartition(spread_to)
+    good = parsed.where(F.col("reason").isNull()).select("topic", "text")
+    if spread_to:
+        good = good.repartition(spread_to)
     tokens = sg.remove_stop_tokens(kit.segmenter.tokens(F.col("text")), kit.stops)
     words = good.select("topic", F.explode_outer(tokens).alias("word")).where(F.length("word") > 0)
     counts = words.groupBy("topic", "word").count()
-    counting = _trigger(
+    counting = with_trigger(
         counts.writeStream.outputMode("update").foreachBatch(_append_counts(paths.store))
         .option("checkpointLocation", f"{paths.checkpoint}/counts"), trigger).start()
-    indexing = _trigger(
+    indexing = with_trigger(
         parsed.select("record_id", "topic", "reason").writeStream.foreachBatch(
             _index_topics(paths.index, paths.quarantine))
         .option("checkpointLocation", f"{paths.checkpoint}/index"), trigger).start()

@@ -42,7 +42,6 @@ def test_labelled_folder(spark):
         with open(f"{root}/corpus/{task}/{label}/{name}", "w", encoding="utf-8") as f:
             f.write(text)
     docs = reference.read_labelled_folder(spark, f"{root}/corpus")
-    docs = docs.withColumn("path", F.regexp_extract("path", r"(corpus/.*)$", 1))
     got = sorted((r.task, r.label, r.text) for r in reference.labelled_corpus(docs).collect())
     assert got == [("news", "体育", "球"), ("sentiment", "正面", "好\n看")]
 

@@ -97,9 +97,10 @@ def test_clean_log_stream_restart_without_duplicates(spark, small_dir):
 
 
 def test_batch_word_counts_sum_to_feed(spark, small_dir):
+    """Every message counts, and a redelivered one counts once."""
     from moodlens.plans import live
     got = live.stream_batch_word_counts(spark, small_dir)
     raw = spark.read.parquet(f"{small_dir}/feed_records.parquet").where(F.col("topic") == "word_feed")
-    n_words = raw.select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("w")).where(
+    n_words = raw.dropDuplicates(["partition", "offset"]).select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("w")).where(
         F.length("w") > 0).count()
     assert got.agg(F.sum("count")).collect()[0][0] == n_words
