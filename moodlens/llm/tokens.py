@@ -97,7 +97,8 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series(encode_texts([t or "" for t in texts], word_table(definition.value)), dtype=object)
 
-    return docs.withColumn(out, ids(text))
+    # Else Spark would run it once for every use of its result.
+    return docs.withColumn(out, ids.asNondeterministic()(text))
 
 
 def decode(docs: DataFrame, tokenizer_file: str | None = None, ids: str = "ids", out: str = "decoded") -> DataFrame:
