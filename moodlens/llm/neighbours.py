@@ -18,7 +18,8 @@ from moodlens.llm.common import some_rows, stored
 
 SAMPLE_ROWS, BRANCHES, LEAF_ROWS = 20_000, 8, 300
 RECALL = 0.96
-BLOCK_ROWS = 4096
+# Most vectors and most queries that one task compares, and most scores that it holds at once.
+BUNDLE_ROWS, QUERY_ROWS, SCORES = 65_536, 65_536, 1 << 22
 
 
 class Tree:
@@ -109,19 +110,52 @@ def usable(vector) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best vectors by inner product, ties to the smaller id, itself left out."""
-    out = []
-    scores = queries @ vectors.T
-    scores[query_ids[:, None] == ids[None, :]] = -np.inf
-    for query_id, query, row in zip(query_ids, queries, scores):
-        # Matrix products round equal vectors differently, so near ties are summed anew, one like the other.
-        edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-        rows = np.flatnonzero((row >= edge - 1e-9 * (1 + abs(edge))) if np.isfinite(edge) else np.isfinite(row))
-        exact = (vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((ids[rows], -exact))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": exact[best]}))
-    return pd.concat(out)
+def bundles(sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack neighbouring leaves into bundles of about ``rows`` vectors: each leaf's first bundle and its number of bundles.
+
+    A leaf of more than ``rows`` vectors is dealt over bundles of its own.
+    """
+    count = np.maximum(1, -(-sizes // rows))
+    first, at, held = np.zeros(len(sizes), int), 0, 0
+    for leaf, size in enumerate(sizes):
+        if held and held + size > rows:
+            at, held = at + 1, 0
+        first[leaf] = at
+        if count[leaf] > 1:
+            at, held = at + int(count[leaf]), 0
+        else:
+            held += int(size)
+    return first, count
+
+
+def nearest(rows: pd.DataFrame, asking: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each query's ``k`` best vectors by inner product among the leaves that it visits, itself left out.
+
+    Ties go to the smaller id.
+    """
+    rows = rows.sort_values("leaf")
+    ids, vectors, leaf = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]), rows["leaf"].to_numpy()
+    starts = np.flatnonzero(np.diff(leaf, prepend=-1))
+    ends = np.append(starts[1:], len(leaf))
+    found: list[tuple] = []
+    step = max(1, SCORES // len(ids))
+    for low in range(0, len(asking), step):
+        part = asking.iloc[low:low + step]
+        query_ids, queries = part["query_id"].to_numpy(), np.stack(part["embedding"])
+        scores = np.full((len(part), len(ids)), -np.inf)
+        visited = part["leaves"].to_list()
+        for start, end in zip(starts, ends):
+            here = np.flatnonzero([leaf[start] in v for v in visited])
+            scores[here, start:end] = queries[here] @ vectors[start:end].T
+        scores[query_ids[:, None] == ids[None, :]] = -np.inf
+        edges = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+        for query_id, query, row, edge in zip(query_ids, queries, scores, edges):
+            # Matrix products round equal vectors differently, so near ties are summed anew, one like the other.
+            near = np.flatnonzero((row >= edge - 1e-9 * (1 + abs(edge))) if np.isfinite(edge) else np.isfinite(row))
+            exact = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -exact))[:k]
+            found.append((np.full(len(best), query_id), ids[near[best]], exact[best]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL,
@@ -131,19 +165,22 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     Both tables have ``vec_id`` and ``embedding``. A row is never its own neighbour. Vectors that are
     null, zero or not finite take no part. The tree is fitted on a random sample of about
     ``sample_rows`` vectors, and holds all of them.
+
+    Neighbouring leaves lie together in bundles, one for each core or more. A query goes once to each
+    bundle that holds leaves it visits, and gets at most ``k`` rows back from there.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
     vectors, queries = clean(vectors), clean(queries)
-    answer = "query_id long, vec_id long, score double"
+    context = vectors.sparkSession.sparkContext
     sample = some_rows(vectors, sample_rows).toPandas()
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.stack(sample["embedding"])
     tree = Tree(sample)
     margin = calibrate(tree, sample, k, recall)
-    tree = vectors.sparkSession.sparkContext.broadcast(tree)
+    tree = context.broadcast(tree)
 
     @F.pandas_udf("int")
     def leaf(embedding: pd.Series) -> pd.Series:
@@ -152,24 +189,35 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     placed = stored(vectors.withColumn("leaf", leaf("embedding")), "leaves")
     counts = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}
     sizes = np.array([counts.get(i, 0) for i in range(tree.value.leaves)])
-    blocks = np.maximum(1, -(-sizes // BLOCK_ROWS))
+    first, count = bundles(sizes, min(BUNDLE_ROWS, -(-int(sizes.sum()) // context.defaultParallelism)))
+    query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
 
-    @F.pandas_udf("array<struct<leaf:int,block:int>>")
+    @F.pandas_udf("array<struct<bundle:int,leaves:array<int>>>")
     def visits(embedding: pd.Series) -> pd.Series:
-        return pd.Series([[{"leaf": n, "block": b} for n in tree.value.visit(q, margin, sizes, k + 1) for b in range(blocks[n])]
-                          for q in embedding])
-
-    block_of = F.pmod(F.xxhash64("vec_id"), F.get(F.array(*map(F.lit, blocks.tolist())), F.col("leaf"))).cast("int")
-    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding", F.explode(visits("embedding")).alias("v")).select(
-        "query_id", "embedding", "v.leaf", "v.block")
+        out = []
+        for query in embedding:
+            asked: dict[int, list[int]] = {}
+            for n in tree.value.visit(query, margin, sizes, k + 1):
+                for bundle in range(first[n], first[n] + count[n]):
+                    asked.setdefault(bundle, []).append(n)
+            out.append([{"bundle": bundle, "leaves": leaves} for bundle, leaves in asked.items()])
+        return pd.Series(out)
+
+    def of_leaf(numbers: np.ndarray) -> F.Column:
+        return F.get(F.array(*map(F.lit, numbers.tolist())), F.col("leaf"))
+
+    bundle = (of_leaf(first) + F.pmod(F.xxhash64("vec_id"), of_leaf(count))).cast("int")
+    held = placed.withColumn("bundle", bundle).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
+    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding", block.alias("block"),
+                           F.explode(visits("embedding")).alias("v")).select("query_id", "embedding", "block", "v.*")
 
     def best(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or asking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest(rows["vec_id"].to_numpy(), np.stack(rows["embedding"]), asking["query_id"].to_numpy(),
-                       np.stack(asking["embedding"]), k)
+        return nearest(rows, asking.assign(leaves=asking["leaves"].map(set)), k)
 
-    found = placed.withColumn("block", block_of).groupBy("leaf", "block").cogroup(
-        asked.groupBy("leaf", "block")).applyInPandas(best, answer)
+    found = held.groupBy("bundle", "block").cogroup(asked.groupBy("bundle", "block")).applyInPandas(
+        best, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
