@@ -307,6 +307,34 @@ SELECT code, count(*) AS comments, count(*) FILTER (WHERE verified) AS verified,
 FROM coded GROUP BY code"""
 
 
+TOPIC_VOLUME_SURGES_SQL = f"""WITH {COMMENTS_CTE}, days AS (
+  SELECT topic, CAST(sent_at AS DATE) AS day, count(*) AS comments FROM comments WHERE reason IS NULL GROUP BY ALL
+), based AS (
+  SELECT a.topic, a.day, a.comments, coalesce(sum(b.comments), 0) / 7.0 AS baseline
+  FROM days a LEFT JOIN days b ON a.topic = b.topic AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL
+)
+SELECT topic, day, comments, CAST(baseline AS DOUBLE), CASE WHEN baseline > 0 THEN CAST(comments / baseline AS DOUBLE) END FROM based"""
+
+POST_ENGAGEMENT_GROWTH_SQL = f"""WITH {_parsed("post_records", "crawls", 14, _POST_STRINGS, _POST_NUMBERS, keep="record_id, fetched_at")},
+pairs AS (
+  SELECT record_id, message_id, lag(record_id) OVER w AS previous, date_diff('microsecond', lag(fetched_at) OVER w, fetched_at) / 3.6e9 AS hours,
+    reposts::HUGEINT - lag(reposts) OVER w AS a, n_comments::HUGEINT - lag(n_comments) OVER w AS b, likes::HUGEINT - lag(likes) OVER w AS c
+  FROM crawls WHERE reason IS NULL WINDOW w AS (PARTITION BY message_id ORDER BY fetched_at, record_id)
+)
+SELECT record_id, message_id, previous, hours, a::DECIMAL(20, 0), b::DECIMAL(20, 0), c::DECIMAL(20, 0),
+  CASE WHEN hours > 0 THEN (a + b + c)::DOUBLE / hours END
+FROM pairs WHERE previous IS NOT NULL"""
+
+POSTER_INFLUENCE_SQL = f"""WITH {_parsed("post_records", "written", 14, _POST_STRINGS | {"uid": 2}, _POST_NUMBERS)},
+latest AS (
+  SELECT * FROM written WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY record_id DESC) = 1
+), authors AS (
+  SELECT uid, count(*) AS posts, count(DISTINCT topic) AS topics, sum(reposts)::DECIMAL(38, 0) AS reposts,
+    sum(n_comments)::DECIMAL(38, 0) AS n_comments, sum(likes)::DECIMAL(38, 0) AS likes FROM latest GROUP BY uid
+), {USER_STORE_CTE}
+SELECT a.*, u.followers, u.verified FROM authors a LEFT JOIN user_store u ON a.uid = u.uid"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query that has one."""
     return {
@@ -358,4 +386,7 @@ def all_queries() -> dict[str, str]:
         "topic_engagement_totals": TOPIC_ENGAGEMENT_TOTALS_SQL,
         "comment_hourly_volume": COMMENT_HOURLY_VOLUME_SQL,
         "verified_share_by_region": VERIFIED_SHARE_BY_REGION_SQL,
+        "topic_volume_surges": TOPIC_VOLUME_SURGES_SQL,
+        "post_engagement_growth": POST_ENGAGEMENT_GROWTH_SQL,
+        "poster_influence": POSTER_INFLUENCE_SQL,
     }

@@ -52,6 +52,12 @@ def _labelled_comments(spark: SparkSession, data_dir: str, kit: TextKit, model:
     return classify.predict(model, docs)
 
 
+def labelled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted comment record with all its columns and the label of the sentiment model."""
+    kit = text_kit(spark, data_dir)
+    return _labelled_comments(spark, data_dir, kit, task_model(spark, data_dir, "sentiment", kit))
+
+
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted comment record labelled 正面 or 负面."""
     kit = text_kit(spark, data_dir)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from moodlens.plans import edits, live, queries, sentiment, themes
+from moodlens.plans import edits, live, queries, sentiment, themes, trends
 
-_MODULES = (queries, sentiment, themes, edits, live)
+_MODULES = (queries, sentiment, themes, edits, live, trends)
 _RENAMED = {"sentiment_split": "sentiment_split_rows"}
 
 
