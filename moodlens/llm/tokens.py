@@ -20,7 +20,7 @@ SPACE = "".join(map(chr, (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x20
                           0x205F, 0x3000)))
 # A word with the blanks before it. A byte-level tokenizer never joins a character with a blank after it.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 
 
 def default_tokenizer() -> str:
@@ -65,7 +65,7 @@ def piece_table(definition: str) -> list[bytes]:
     return [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
 
 
-def encode_texts(texts: list[str], table: WordTable, batch_chars: int = 4_000_000) -> list[bytes]:
+def encode_texts(texts: list[str], table: WordTable, batch_chars: int = 500_000) -> list[bytes]:
     """Ids of each text. Texts are taken together until they have ``batch_chars`` characters."""
     out, held, chars = [], [], 0
 
