@@ -43,9 +43,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     docs = input_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = tokens.decode(tokens.encode(docs).drop("text"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    return tokens.round_trip(docs).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

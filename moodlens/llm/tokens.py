@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -101,15 +102,39 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
     return docs.withColumn(out, ids.asNondeterministic()(text))
 
 
+def decode_ids(codes: Iterable[bytes | None], pieces: list[bytes]) -> list[str]:
+    """The texts of byte strings of token ids; bytes that are no UTF-8 become U+FFFD."""
+    return [b"".join(map(pieces.__getitem__, np.frombuffer(c or b"", dtype="<u4").tolist())).decode("utf-8", "replace")
+            for c in codes]
+
+
 def decode(docs: DataFrame, tokenizer_file: str | None = None, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """``docs`` with the text of the binary column ``ids``, special tokens included."""
     with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        pieces = docs.sparkSession.sparkContext.broadcast(piece_table(file.read()))
 
     @F.pandas_udf("string")
     def texts(codes: pd.Series) -> pd.Series:
-        pieces = piece_table(definition.value)
-        return pd.Series([b"".join(map(pieces.__getitem__, np.frombuffer(c or b"", dtype="<u4").tolist()))
-                          .decode("utf-8", "replace") for c in codes], dtype=object)
+        return pd.Series(decode_ids(codes, pieces.value), dtype=object)
 
     return docs.withColumn(out, texts(ids))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` as of ``encode`` and ``decoded`` as of ``decode``, in place of ``text``.
+
+    Both are made by the same Python worker, which takes half the memory of one after the other.
+    Columns named ids or decoded are replaced.
+    """
+    with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    shared = docs.sparkSession.sparkContext.broadcast((definition, piece_table(definition)))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        definition, pieces = shared.value
+        codes = encode_texts([t or "" for t in texts], word_table(definition))
+        return pd.DataFrame({"ids": pd.Series(codes, dtype=object), "decoded": pd.Series(decode_ids(codes, pieces), dtype=object)})
+
+    names = [c for c in docs.columns if c not in (text, "ids", "decoded")]
+    return docs.select(*names, both.asNondeterministic()(text).alias("_coded")).select(*names, "_coded.ids", "_coded.decoded")
