@@ -20,11 +20,13 @@ def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan text files (recursively) into raw records ``(record_id, value binary)``.
 
-    ``record_id`` is unique and grows with file order inside a file; files are read in the
-    order Spark lists them.
+    ``record_id`` is unique and grows with the files' paths and, inside a file, with the lines, so
+    stores that keep the latest record take it from the last file, whatever the files' sizes.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(
+    ordered = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                           F.monotonically_increasing_id().alias("line")).orderBy("file", "block", "line")
+    return ordered.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.encode("value", "UTF-8").alias("value"),
     )

@@ -27,6 +27,19 @@ def test_text_lines_round_trip(spark):
     assert [r.reason for r in bad.collect()] == ["too_few_fields"]
 
 
+def test_line_ids_follow_paths_not_sizes(spark):
+    root = _fresh()
+    written = []
+    for name, size in (("a", 50), ("b", 4000), ("c", 3), ("d", 900)):
+        lines = [f"{name}{i}" for i in range(size)]
+        written += lines
+        with open(f"{root}/{name}.txt", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = inputs.read_lines(spark, root).collect()
+    assert len({r.record_id for r in rows}) == len(rows)
+    assert [bytes(r.value).decode() for r in sorted(rows, key=lambda r: r.record_id)] == written
+
+
 def test_sequence_file_round_trip(spark):
     root = _fresh()
     rows = [(1, bytearray("t\t1\tx\t9".encode())), (2, bytearray("t\t2\ty\t8".encode()))]
