@@ -24,7 +24,8 @@ FORMS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# An equals sign is padding at a token's end; elsewhere it parts a name from its value.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:=+(?![A-Za-z0-9+/_=-]))?")
 # Encodings from the narrowest alphabet to the widest.
 ENCODINGS = (
     ("hex", "0123456789abcdef"),
@@ -77,7 +78,7 @@ def scan(text: str) -> tuple[list, list]:
     for m in TOKEN.finditer(text):
         token = m.group().rstrip("=")
         encoding = encoding_of(token)
-        if encoding and len(token) >= 20 and not any(a < m.end() and m.start() < b for a, b, _ in known):
+        if encoding and not any(a < m.end() and m.start() < b for a, b, _ in known):
             p = 0.5 * math.erfc(randomness(token, encoding[1]) / math.sqrt(2))
             tested.append((*m.span(), encoding[0], min(int(math.log2(len(token) / 20)), 5), -math.log10(max(p, 1e-300))))
     return sorted(known, key=lambda s: s[0]), tested
