@@ -21,8 +21,10 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 50, 50
 SYMBOLS = "#*$%&|<>"
 # Share of a group that the estimate rests on, rounds of concentration, and the chance that a normal document is rejected.
 SHARE, ROUNDS, TAIL = 0.75, 5, 1e-6
-# Spread that every group has besides its own, in the units of the features. A repeated line or two is normal.
-SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.04, "repeated_lines": 0.3, "repeated_words": 0.2}
+# Spread that every group has besides its own, in the units of the features. In all but a thousandth of clean
+# documents, at most a third of the lines and a quarter of the words are repeated: as far as these spreads let a
+# text go within TAIL. Symbols may make up 1.5 % of a text where the others of its group have none.
+SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.02, "repeated_lines": 0.11, "repeated_words": 0.16}
 # Steps of squared distance per doubling.
 STEPS = 16
 
