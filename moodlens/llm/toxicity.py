@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 TRAIN_ROWS = 3000
 LETTERS = re.compile(r"[^\W\d_]+")
+# Letters, and what follows if a single digit or sign parts them from more letters, as in "id1ot".
+PARTED = re.compile(r"([^\W\d_]++)(?=((?:[^\w\s]|[\d_])[^\W\d_]+)?)")
 REPORTING = frozenset("""said says say wrote writes called calls quoted quote word term
     sagte sagt schrieb nannte wort dit disait écrit mot appelé dijo dice escribió palabra llamó""".split())
 ADDRESSING = frozenset("you your youre du dein deine dich ihr tu toi ton ta vous tú tu usted eres vosotros".split())
@@ -103,12 +105,16 @@ def abuse(text: str, start: int, end: int) -> float:
 def evidence(text: str | None, lexicon: Lexicon) -> tuple[float, float, float, list[str]]:
     """Meant terms, misspelled terms, quoted terms and the terms found, over the whole text."""
     text = (text or "").lower()
-    found = {w: hit for w in set(LETTERS.findall(text)) if (hit := lexicon.find(w))}
+    words = set(PARTED.findall(text))
+    found = {w: hit for w in {w for w, _ in words} if (hit := lexicon.find(w))}
+    found |= {w + rest: hit for w, rest in words if rest and w not in found and rest[1:] not in found
+              and (hit := lexicon.find(w + rest))}
     exact = fuzzy = quoted = 0.0
     if found:
-        for m in LETTERS.finditer(text):
-            if hit := found.get(m.group()):
-                meant = abuse(text, *m.span())
+        for m in PARTED.finditer(text):
+            part = 1 if m[1] in found else 2
+            if hit := found.get(m[1] if part == 1 else m[1] + (m[2] or "")):
+                meant = abuse(text, m.start(), m.end(part))
                 quoted += 1 - meant
                 if hit[0]:
                     fuzzy += meant
@@ -118,8 +124,9 @@ def evidence(text: str | None, lexicon: Lexicon) -> tuple[float, float, float, l
 
 
 def learn_terms(docs: list[tuple[set[str], int]], most: int = 500) -> list[str]:
-    """Words and stems that many toxic documents have and almost no others.
+    """Words and stems that many toxic documents have and almost no others, ``most`` at most.
 
+    The toxic documents' words below these stems come on top, as only full words match misspelled.
     Of near copies, which share their rarest long words, one counts.
     """
     seen, texts = set(), []
@@ -142,7 +149,10 @@ def learn_terms(docs: list[tuple[set[str], int]], most: int = 500) -> list[str]:
             longer[bare[:size] + STEM] = max(longer.get(bare[:size] + STEM, 0), k)
     terms = [t for t in sorted(good, key=lambda t: (-good[t], t)) if longer.get(t, 0) < 0.9 * good[t]]
     stems = {t.rstrip(STEM) for t in terms if t.endswith(STEM)}
-    return [t for t in terms if not any(t[:i] in stems for i in range(4, len(t.rstrip(STEM))))][:most]
+    terms = [t for t in terms if not any(t[:i] in stems for i in range(4, len(t.rstrip(STEM))))][:most]
+    stems = {t.rstrip(STEM) for t in terms if t.endswith(STEM)}
+    words = {w for text, toxic in texts if toxic for w in text if any(w[:i] in stems for i in range(4, len(w) + 1))}
+    return terms + sorted(words - set(terms))
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, positive: float) -> np.ndarray:
