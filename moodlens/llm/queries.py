@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import language, linededup, mixing, neardup, neighbours, quality, secrets, sharding, tokens, toxicity
+from moodlens.llm import language, linededup, mixing, neardup, neighbours, packing, quality, secrets, sharding, tokens, toxicity
 from moodlens.sources.inputs import input_table
 
 
@@ -85,3 +85,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = input_table(spark, data_dir, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document go in training sequences of 4096 tokens."""
+    pieces = packing.token_pieces(input_table(spark, data_dir, "documents"), tokens.default_tokenizer("word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

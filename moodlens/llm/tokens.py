@@ -24,8 +24,13 @@ PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 MOST_WORDS = 200_000
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def read_tokenizer(path: str) -> str:
+    with open(path, encoding="utf-8") as file:
+        return file.read()
 
 
 class WordTable(dict):
