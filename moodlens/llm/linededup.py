@@ -89,8 +89,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         same = head.withColumn("end", F.col("pos") + F.col("n")).join(tail, "end")
         place = F.struct("doc_id", "text_key", "first")
         origin = same.groupBy("head", "tail", "n").agg(F.min(place).alias("origin"))
-        copies = same.join(origin, ["head", "tail", "n"]).where(place > F.col("origin")).select(
-            "doc_id", "text_key", "first", "last")
+        # Stored round by round, as one plan over all rounds would fill the driver's memory.
+        copies = stored(same.join(origin, ["head", "tail", "n"]).where(place > F.col("origin")).select(
+            "doc_id", "text_key", "first", "last"), "copies")
         later = copies if later is None else later.union(copies)
         if 2 * step <= longest:
             follow = ranks.select((F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
