@@ -8,8 +8,9 @@ its lengths last, so the plan stays small whatever the corpus.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,34 +24,58 @@ from moodlens.llm.tokens import read_tokenizer
 
 CAPACITY, END_ID = 4096, 1
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-MOST_WORDS, BATCH_PIECES = 250_000, 1024
+MOST_WORDS, BATCH_PIECES = 400_000, 1024
+# In UTF-8: letters of English and Western Europe, with an apostrophe before them; digits; signs.
+LETTER = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
+PART = re.compile(rb"'?" + LETTER + rb"+|[0-9]+|[^a-z0-9\x80-\xff]+")
+# Anything else, which may join with its neighbours, and the start of a special token.
+UNUSUAL = re.compile(rb"[\x80-\xc2\xc4-\xff](?<!\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])|<\|")
 
 
-class WordIds(dict):
-    """Ids of words, as little-endian unsigned 32-bit integers, kept for the words seen last.
-
-    For tokenizers that part words at every blank and drop it.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+class Memory(dict):
+    """What ``make`` gives for a key, kept for those seen last."""
 
+    def __init__(self, make: Callable[[bytes], bytes]):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.make, self.older = make, {}
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(self) >= MOST_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        self[key] = value
         return value
 
 
 @lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
-    return WordIds(definition)
+def word_ids(definition: str) -> Memory:
+    """Ids of words, as little-endian unsigned 32-bit integers.
+
+    For tokenizers that lower-case, drop blanks and part letters from other characters. A word of plain
+    letters, digits and signs is so the sum of its parts, of which there are fewer than of words.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A byte-level vocabulary writes bytes as characters: printable ones as themselves, the others, in order, from U+0100.
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    written = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+    def encode(part: bytes) -> bytes:
+        text = part.decode()
+        if text.isalpha() and not UNUSUAL.search(part):  # nothing to normalise or split, which takes most of the time
+            ids = [t.id for t in tokenizer.model.tokenize(text.lower().encode().decode("latin-1").translate(written))]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    parts = Memory(encode)
+    return Memory(lambda word: parts[word] if UNUSUAL.search(word) else b"".join(map(parts.__getitem__, PART.findall(word.lower()))))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:

@@ -39,6 +39,19 @@ def test_sequences_hold_every_text(spark):
     assert sorted(whole) == list(range(len(whole))) and len(whole) <= -(-total // 256) + 1
 
 
+def test_words_are_the_sums_of_their_parts():
+    """Made-up words in which contractions, signs, digits and accents meet."""
+    from tokenizers import Tokenizer
+
+    file, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(7)
+    library, table = Tokenizer.from_file(file), packing.word_ids(packing.read_tokenizer(file))
+    bits = ["'", "'s", "'S", "'ll", "''", "a", "Ab", "re", "É", "é", "À", "à", "×", "÷", "ß", "ÿ", "e\u0301", "\u0338", "=", "!", "…", "5", "12", "½", "_",
+            "“", "\u00a0", "中", "İ", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|", "\x1c", "\x00", "😀"]
+    for _ in range(6000):
+        word = "".join(rng.choices(bits, k=rng.randint(1, 5)))
+        assert np.frombuffer(table[word.encode()], "<u4").tolist() == library.encode(word, add_special_tokens=False).ids, word
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
