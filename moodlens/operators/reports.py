@@ -11,11 +11,11 @@ from moodlens.functions.codes import post_day
 def search_posts(store: DataFrame, term: str | None) -> DataFrame:
     """Rows whose topic matches SQL pattern '%term%'; '%' and '_' in the term stay live.
 
-    A null or empty term matches every row. Matching is case-sensitive.
+    A null or empty term matches every row. Matching is case-sensitive, and a backslash stands for itself.
     """
     if term is None or term == "":
         return store
-    return store.where(F.col("topic").like(f"%{term}%"))
+    return store.where(F.col("topic").like("%" + term.replace("\\", "\\\\") + "%"))
 
 
 def filter_time(posts: DataFrame, start: str | None, stop: str | None, col: str = "create_time") -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodlens.plans.sentiment import task_model
 from moodlens.plans.text import text_kit
 from moodlens.session import folder_key, work_path
-from moodlens.streaming import feeds, wordcloud
+from moodlens.streaming import feeds, hourly, wordcloud
 
 
 def _job_root(spark: SparkSession, data_dir: str, job: str, root: str | None) -> str:
@@ -29,7 +31,14 @@ def _live(spark: SparkSession, data_dir: str, root: str | None = None) -> wordcl
 
 def live_topic_word_cloud(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: running word counts per topic over the whole comment stream."""
-    return wordcloud.live_counts(spark, _live(spark, data_dir, root))
+    return wordcloud.live_counts(spark, _live(spark, data_dir, root)).drop("last_batch")
+
+
+def compacted_live_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Maintenance job: fold the live word-cloud store to one row per topic and word, with the batch that last changed it."""
+    paths = _live(spark, data_dir, root)
+    wordcloud.compact_store(spark, paths)
+    return wordcloud.live_counts(spark, paths)
 
 
 def live_topic_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -42,6 +51,27 @@ def live_word_cloud_lookup(spark: SparkSession, data_dir: str, topic: str = "高
     return wordcloud.lookup_topic(spark, _live(spark, data_dir), topic)
 
 
+def _hourly(spark: SparkSession, data_dir: str, job: str, measure: hourly.Measure, root: str | None) -> DataFrame:
+    base = data_dir.rstrip("/")
+    stream = wordcloud.comment_stream(spark, f"{base}/comment_records.parquet*", base_path=base)
+    root = _job_root(spark, data_dir, job, root)
+    hourly.start_hourly(stream, root, measure, trigger="availableNow").awaitTermination()
+    return hourly.hourly_totals(spark, root, measure)
+
+
+def live_hourly_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming job: word counts per topic and hour of sending."""
+    return _hourly(spark, data_dir, "hourly-words", hourly.word_measure(text_kit(spark, data_dir)), root)
+
+
+def live_topic_sentiment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streaming job: per topic and hour of sending, the comments and the share labelled positive."""
+    kit = text_kit(spark, data_dir)
+    measure = hourly.sentiment_measure(kit, task_model(spark, data_dir, "sentiment", kit))
+    totals = _hourly(spark, data_dir, "hourly-sentiment", measure, root)
+    return totals.select("topic", "hour", "comments", (F.col("positives") / F.col("comments")).alias("positive"))
+
+
 def clean_log_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streaming job: log messages cut to their payload, one row per bus message."""
     root = _job_root(spark, data_dir, "logs", root)

@@ -8,52 +8,65 @@ the rows as read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.codes import gender_code as gender_code_expr
 from moodlens.functions.codes import post_day, region_code
 from moodlens.operators import audience, parse, quality, ranking, reports, store, words
-from moodlens.plans import inputs
+from moodlens.plans import inputs, publish
 from moodlens.plans.text import comment_tokens as _comment_tokens
 from moodlens.plans.text import post_tokens as _post_tokens
 from moodlens.plans.text import text_kit
 from moodlens.session import folder_key, work_path
 from moodlens.sources import reference
 from moodlens.sources.inputs import input_table
-from moodlens.sources.storage import read_latest, replace_table
+from moodlens.sources.storage import complete_versions, read_latest, replace_table
 
 
 # --- parsing and ingest ---------------------------------------------------------------
 
-def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed post rows from every accepted raw post record (single-tab mode)."""
-    return inputs.posts(spark, data_dir)
+def _rejects(spark: SparkSession, data_dir: str, name: str) -> str:
+    return work_path(spark, "quarantine", folder_key(data_dir), name)
+
 
+def _accepted(spark: SparkSession, data_dir: str, name: str, parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The accepted rows; the rejected records are stored with their reason."""
+    good, bad = parsed
+    replace_table(bad, _rejects(spark, data_dir, name))
+    return good
 
-def parse_posts_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw post records with their reason."""
-    return inputs.post_rejects(spark, data_dir)
+
+def rejected_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """``record_id, reason`` of what the last run of a parse query or load job could not parse."""
+    return read_latest(spark, _rejects(spark, data_dir, name))
+
+
+def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed post rows from every accepted raw post record (single-tab mode); stores the others."""
+    return _accepted(spark, data_dir, "posts", parse.parse_posts(input_table(spark, data_dir, "post_records")))
 
 
 def parse_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed comment rows from every accepted raw comment record."""
-    return inputs.comments(spark, data_dir)
+    """Typed comment rows from every accepted raw comment record; stores the others."""
+    return _accepted(spark, data_dir, "comments", parse.parse_comments(input_table(spark, data_dir, "comment_records")))
 
 
 def parse_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed profile rows from every accepted raw profile record (single-tab mode)."""
-    return inputs.users(spark, data_dir)
+    """Typed profile rows from every accepted raw profile record (single-tab mode); stores the others."""
+    return _accepted(spark, data_dir, "users", parse.parse_users(input_table(spark, data_dir, "user_records")))
 
 
 def parse_posts_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed posts where runs of tabs count as one separator."""
-    return inputs.posts(spark, data_dir, tolerant=True)
+    """Typed posts where runs of tabs count as one separator; stores the rejected records."""
+    return _accepted(spark, data_dir, "posts_tolerant", parse.parse_posts(input_table(spark, data_dir, "post_records"), tolerant=True))
 
 
 def parse_users_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed profiles where runs of tabs count as one separator."""
-    return inputs.users(spark, data_dir, tolerant=True)
+    """Typed profiles where runs of tabs count as one separator; stores the rejected records."""
+    return _accepted(spark, data_dir, "users_tolerant", parse.parse_users(input_table(spark, data_dir, "user_records"), tolerant=True))
 
 
 def parse_topic_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,27 +74,27 @@ def parse_topic_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.commenters(spark, data_dir)
 
 
-def _ingest(spark: SparkSession, name: str, good: DataFrame, bad: DataFrame, keyed: DataFrame) -> DataFrame:
-    replace_table(bad, work_path(spark, "quarantine", name))
-    return replace_table(keyed, work_path(spark, "stores", name))
+def _ingest(spark: SparkSession, data_dir: str, name: str, good: DataFrame, bad: DataFrame, keyed: DataFrame) -> DataFrame:
+    replace_table(bad, _rejects(spark, data_dir, name))
+    return replace_table(keyed, work_path(spark, "stores", folder_key(data_dir), name))
 
 
 def load_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest job: quarantine rejected post records, write the latest record per post."""
     good, bad = parse.parse_posts(input_table(spark, data_dir, "post_records"))
-    return _ingest(spark, "posts", good, bad, store.post_store(good))
+    return _ingest(spark, data_dir, "posts", good, bad, store.post_store(good))
 
 
 def load_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest job: quarantine rejected comments, write one row per (message_id, uid)."""
     good, bad = parse.parse_comments(input_table(spark, data_dir, "comment_records"))
-    return _ingest(spark, "comments", good, bad, store.comment_store(good))
+    return _ingest(spark, data_dir, "comments", good, bad, store.comment_store(good))
 
 
 def load_user_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest job: quarantine rejected profiles, write the latest profile per uid."""
     good, bad = parse.parse_users(input_table(spark, data_dir, "user_records"))
-    return _ingest(spark, "users", good, bad, store.user_store(good))
+    return _ingest(spark, data_dir, "users", good, bad, store.user_store(good))
 
 
 def rejected_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +120,8 @@ def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_post_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Job: the n hottest post records by weighted min-max scaled engagement."""
     good, bad = parse.parse_posts(input_table(spark, data_dir, "post_records"))
-    replace_table(bad, work_path(spark, "quarantine", "posts"))
-    return replace_table(ranking.hot_posts(good, n), work_path(spark, "results", "topn"))
+    replace_table(bad, _rejects(spark, data_dir, "posts"))
+    return replace_table(ranking.hot_posts(good, n), _result(spark, data_dir, "topn"))
 
 
 def hot_post_ranking_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -218,17 +231,26 @@ def _result(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_path(spark, "results", folder_key(data_dir), name)
 
 
+def _stored_result(spark: SparkSession, data_dir: str, name: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The newest stored rows of a result table, written by its own job or published with all others; the job runs if there are none."""
+    own, published = _result(spark, data_dir, name), publish.publication_root(spark, data_dir)
+    found = [(versions[-1], folder) for path, folder in ((own, own + "/{}"), (published, published + "/{}/" + job.__name__))
+             if (versions := complete_versions(spark, path))]
+    if not found:
+        return job(spark, data_dir)
+    version, folder = max(found)
+    return spark.read.parquet(folder.format(version))
+
+
 def topic_regions_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
     """One topic's comments per named region, from the stored location table; it is written if there is none."""
-    table = read_latest(spark, _result(spark, data_dir, "location"))
-    table = topic_location_table(spark, data_dir) if table is None else table
+    table = _stored_result(spark, data_dir, "location", topic_location_table)
     return audience.location_map(table.where(F.col("topic") == F.lit(topic))).select("region", "num")
 
 
 def topic_demographics_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
     """One topic's commenters by gender and verification, from the stored table; it is written if there is none."""
-    table = read_latest(spark, _result(spark, data_dir, "comment_user"))
-    table = commenter_demographics(spark, data_dir) if table is None else table
+    table = _stored_result(spark, data_dir, "comment_user", commenter_demographics)
     return table.where(F.col("topic") == F.lit(topic))
 
 
@@ -297,7 +319,7 @@ def topic_word_cloud_rows(spark: SparkSession, data_dir: str, min_count: int = 2
 def topic_word_cloud(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
     """Job: word counts per topic at or above ``min_count``, written as the word cloud."""
     return replace_table(topic_word_cloud_rows(spark, data_dir, min_count),
-                         work_path(spark, "results", "wordcloud"))
+                         _result(spark, data_dir, "wordcloud"))
 
 
 def topic_word_frequencies(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
@@ -308,8 +330,8 @@ def topic_word_frequencies(spark: SparkSession, data_dir: str, topic: str = "高
 
 
 def topic_results_lookup(spark: SparkSession, data_dir: str, topic: str = "高温天气") -> DataFrame:
-    """One topic's rows of the word-cloud result table."""
-    table = topic_word_cloud_rows(spark, data_dir)
+    """One topic's rows of the stored word-cloud table; it is written if there is none."""
+    table = _stored_result(spark, data_dir, "wordcloud", topic_word_cloud)
     return reports.results_of_topic(table, topic).select("word", "number")
 
 

@@ -12,15 +12,17 @@ from moodlens.functions.codes import POSITIVE, post_day, post_verdict, region_co
 from moodlens.operators import classify, parse, store
 from moodlens.plans import inputs
 from moodlens.plans.text import TextKit, corpus_tokens, text_kit
-from moodlens.session import folder_key, work_path
+from moodlens.session import work_path
 from moodlens.sources.inputs import input_table
-from moodlens.sources.storage import replace_table
+from moodlens.sources.storage import files_key, replace_table
 
 TASK_LABELS = {"sentiment": classify.SENTIMENT_LABELS, "news": classify.NEWS_LABELS}
 
 
 def _model_path(spark: SparkSession, data_dir: str, task: str) -> str:
-    return work_path(spark, "models", f"{task}-{folder_key(data_dir)}")
+    """A folder for each state of the files that a model is trained from, so a changed corpus gets a new model."""
+    files = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("labelled_texts", "lexicon", "stop_words")]
+    return work_path(spark, "models", f"{task}-{files_key(spark, *files)}")
 
 
 def task_model(spark: SparkSession, data_dir: str, task: str, kit: TextKit | None = None) -> PipelineModel:
@@ -77,7 +79,7 @@ def positive_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.positive_share(comment_sentiment(spark, data_dir))
 
 
-def _served_posts(spark: SparkSession, data_dir: str, kit: TextKit, model: PipelineModel,
+def served_posts(spark: SparkSession, data_dir: str, kit: TextKit, model: PipelineModel,
                   labelled_comments: DataFrame, how: str = "inner") -> DataFrame:
     """Labelled posts with their positive share. ``how="inner"`` serves only posts that have
     comments (the served table); ``"left"`` keeps the others with null shares."""
@@ -93,7 +95,7 @@ def sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served post rows computed without writing them."""
     kit = text_kit(spark, data_dir)
     model = task_model(spark, data_dir, "sentiment", kit)
-    return _served_posts(spark, data_dir, kit, model, _labelled_comments(spark, data_dir, kit, model))
+    return served_posts(spark, data_dir, kit, model, _labelled_comments(spark, data_dir, kit, model))
 
 
 def sentiment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def sentiment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "message_id", "uid", "text", "label")
     labelled = replace_table(labelled, work_path(spark, "served", "comments"))
     replace_table(store.user_store(users).drop("record_id"), work_path(spark, "served", "profiles"))
-    served = _served_posts(spark, data_dir, kit, model, labelled)
+    served = served_posts(spark, data_dir, kit, model, labelled)
     return replace_table(served, work_path(spark, "served", "posts"))
 
 

@@ -4,9 +4,9 @@ Two streaming queries read the same source, each with its own checkpoint:
 
 - ``counts``: parse, segment and filter each comment, then a streaming
   ``groupBy(topic, word).count()`` in update mode. Each micro-batch carries the absolute
-  totals of the words it changed; ``foreachBatch`` appends them to the live store tagged with
-  the batch id. Because totals are absolute, replaying a batch appends identical rows and
-  readers (``max_by(number, batch_id)``) see the same result: the sink is idempotent.
+  totals of the words it changed; ``foreachBatch`` adds them to the live store under the batch's
+  number. A replayed batch takes the same number, so readers see it once. ``compact_store`` folds
+  the batches to one row per word while the job runs on.
 - ``index``: every topic seen gets an id once (``md5`` of the topic, so a replayed batch
   produces the same id); rejected records go to a quarantine table.
 
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodlens.functions import segment as sg
 from moodlens.operators.parse import COMMENT_LAYOUT, parse_records
 from moodlens.plans.text import TextKit
+from moodlens.sources.batches import fold_batches, read_batches, write_batches
 
 COMMENT_RECORD_SCHEMA = "record_id BIGINT, sent_at TIMESTAMP, value BINARY"
 
@@ -84,6 +85,7 @@ def with_trigger(writer, trigger: str | None):
 # The live store is partitioned by a hash bucket of the topic, so a lookup of one topic
 # reads one folder.
 TOPIC_BUCKETS = 64
+STORE_SCHEMA = "batch_id long, topic string, word string, number long, bucket int"
 
 
 def topic_bucket(topic) -> F.Column:
@@ -96,7 +98,7 @@ def _append_counts(store: str):
                             F.col("count").cast("bigint").alias("number"),
                             topic_bucket(F.col("topic")).alias("bucket"))
         # One writer per bucket: a batch adds at most one file to each bucket folder.
-        rows.repartition(TOPIC_BUCKETS, "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+        write_batches(rows.repartition(TOPIC_BUCKETS, "bucket"), store, batch_id, partition_by=["bucket"])
     return write
 
 
@@ -160,27 +162,28 @@ def topic_index(spark: SparkSession, index: str) -> DataFrame:
     return spark.read.parquet(index).select("topic", "topic_id").distinct()
 
 
+def latest_totals(store: DataFrame) -> DataFrame:
+    """One row per topic and word: its latest total, and the batch that set it."""
+    latest = store.groupBy("bucket", "topic", "word").agg(F.max("batch_id").alias("batch_id"), F.max_by("number", "batch_id").alias("number"))
+    return latest.select("batch_id", "topic", "word", "number", "bucket")
+
+
 def live_counts(spark: SparkSession, paths: LivePaths) -> DataFrame:
-    """The current total of every (topic, word): the value of the latest batch that touched it."""
-    store = spark.read.parquet(paths.store)
-    latest = store.groupBy("topic", "word").agg(F.max_by("number", "batch_id").alias("number"))
+    """The current total of every (topic, word), and the latest batch with an occurrence."""
+    latest = latest_totals(read_batches(spark, paths.store, STORE_SCHEMA))
     return latest.join(topic_index(spark, paths.index), "topic", "left").select(
-        "topic_id", "topic", "word", "number")
+        "topic_id", "topic", "word", "number", F.col("batch_id").alias("last_batch"))
 
 
 def lookup_topic(spark: SparkSession, paths: LivePaths, topic: str) -> DataFrame:
     """Resolve a topic to its id and return its live word counts; nothing if unknown."""
     ids = topic_index(spark, paths.index).where(F.col("topic") == F.lit(topic)).select("topic_id")
-    store = spark.read.parquet(paths.store).where(
-        (F.col("bucket") == topic_bucket(F.lit(topic))) & (F.col("topic") == F.lit(topic)))
-    latest = store.groupBy("topic", "word").agg(F.max_by("number", "batch_id").alias("number"))
+    latest = latest_totals(read_batches(spark, paths.store, STORE_SCHEMA).where(
+        (F.col("bucket") == topic_bucket(F.lit(topic))) & (F.col("topic") == F.lit(topic))))
     with_id = latest.select(F.md5(F.encode("topic", "UTF-8")).alias("topic_id"), "word", "number")
     return with_id.join(F.broadcast(ids), "topic_id", "left_semi").select("word", "number")
 
 
-def compact_store(spark: SparkSession, paths: LivePaths, target: str) -> DataFrame:
-    """Fold the appended batches into one row per (topic, word), written at ``target``."""
-    folded = (spark.read.parquet(paths.store).groupBy("bucket", "topic", "word")
-              .agg(F.max("batch_id").alias("batch_id"), F.max_by("number", "batch_id").alias("number")))
-    folded.write.mode("errorifexists").partitionBy("bucket").parquet(target)
-    return spark.read.parquet(target)
+def compact_store(spark: SparkSession, paths: LivePaths) -> None:
+    """Fold the batches so far to one row per topic and word. The live job and lookups may run meanwhile."""
+    fold_batches(spark, paths.store, STORE_SCHEMA, latest_totals, ["bucket"])

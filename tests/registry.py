@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from moodlens.plans import edits, ingest, live, queries, sentiment, themes, trends
+from moodlens.plans import edits, ingest, live, publish, queries, sentiment, themes, trends
 
-_MODULES = (queries, sentiment, themes, edits, ingest, live, trends)
+_MODULES = (queries, sentiment, themes, edits, ingest, live, publish, trends)
 _RENAMED = {"sentiment_split": "sentiment_split_rows"}
 
 
