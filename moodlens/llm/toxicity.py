@@ -35,8 +35,7 @@ class Lexicon:
     """A trie of terms, walked by Levenshtein automata.
 
     A state is the set of trie nodes that a word's letters can have reached, each with its edits.
-    The states and moves met so far are kept, so a word costs a look-up per letter. The first letter
-    must be right, which ends the walk of most words there.
+    The states and moves met so far are kept, so a word costs a look-up per letter.
     """
 
     def __init__(self, terms: list[str]):
@@ -51,7 +50,8 @@ class Lexicon:
                     self.children.append({})
                 node = self.children[node][letter]
             (self.stems if term.endswith(STEM) else self.ends)[node] = term
-        self.states: list[frozenset] = [frozenset(), frozenset({(0, 0)})]
+        # At the start no letter is read, and the term's first one may be missing.
+        self.states: list[frozenset] = [frozenset(), frozenset({(0, 0), *((n, 1) for n in self.children[0].values())})]
         self.numbers = {s: i for i, s in enumerate(self.states)}
         self.moves: dict[tuple[int, str], int] = {}
         self.hits: dict[int, tuple] = {}
@@ -62,7 +62,7 @@ class Lexicon:
             down = self.children[node]
             if letter in down:
                 reached.add((down[letter], edits))
-            if node and not edits:
+            if not edits:
                 reached.add((node, 1))  # the word has a letter too many
                 reached.update((n, 1) for n in down.values())  # or a wrong one
         for node, edits in list(reached):
@@ -123,8 +123,8 @@ def evidence(text: str | None, lexicon: Lexicon) -> tuple[float, float, float, l
     return exact, fuzzy, quoted, sorted({hit[1] for hit in found.values()})
 
 
-def learn_terms(docs: list[tuple[set[str], int]], most: int = 500) -> list[str]:
-    """Words and stems that many toxic documents have and almost no others, ``most`` at most.
+def learn_terms(docs: list[tuple[set[str], int]]) -> list[str]:
+    """Words and stems that many toxic documents have and almost no others.
 
     The toxic documents' words below these stems come on top, as only full words match misspelled.
     Of near copies, which share their rarest long words, one counts.
@@ -149,7 +149,7 @@ def learn_terms(docs: list[tuple[set[str], int]], most: int = 500) -> list[str]:
             longer[bare[:size] + STEM] = max(longer.get(bare[:size] + STEM, 0), k)
     terms = [t for t in sorted(good, key=lambda t: (-good[t], t)) if longer.get(t, 0) < 0.9 * good[t]]
     stems = {t.rstrip(STEM) for t in terms if t.endswith(STEM)}
-    terms = [t for t in terms if not any(t[:i] in stems for i in range(4, len(t.rstrip(STEM))))][:most]
+    terms = [t for t in terms if not any(t[:i] in stems for i in range(4, len(t.rstrip(STEM))))]
     stems = {t.rstrip(STEM) for t in terms if t.endswith(STEM)}
     words = {w for text, toxic in texts if toxic for w in text if any(w[:i] in stems for i in range(4, len(w) + 1))}
     return terms + sorted(words - set(terms))
