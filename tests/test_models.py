@@ -71,8 +71,8 @@ def test_categories(spark, small_dir):
 
 def test_lda_invariants(spark, small_dir):
     docs = comment_tokens(spark, small_dir)
-    cv, model, counted = topics.fit_lda(docs, k=20, max_iter=50)
-    terms = topics.topic_terms(spark, cv, model, 10).collect()
+    vocabulary, model, counted = topics.fit_lda(docs, k=20, max_iter=50)
+    terms = topics.topic_terms(vocabulary, model, 10).collect()
     assert len(terms) == 200
     by_topic = {}
     for r in terms:
@@ -92,8 +92,8 @@ def test_lda_invariants(spark, small_dir):
     for r in mixtures:
         first = seen.setdefault(tokens[r.record_id], r.mixture)
         assert max(abs(a - b) for a, b in zip(first, r.mixture)) < 1e-6
-    cv2, model2, _ = topics.fit_lda(docs, k=20, max_iter=50)
-    again = {(r.topic, r.rank): (r.word, r.weight) for r in topics.topic_terms(spark, cv2, model2, 10).collect()}
+    vocabulary2, model2, _ = topics.fit_lda(docs, k=20, max_iter=50)
+    again = {(r.topic, r.rank): (r.word, r.weight) for r in topics.topic_terms(vocabulary2, model2, 10).collect()}
     for r in terms:
         word, weight = again[(r.topic, r.rank)]
         assert abs(weight - r.weight) < 1e-9 and (word == r.word or abs(weight - r.weight) < 1e-12)
