@@ -79,7 +79,7 @@ def clean_log_stream(spark: SparkSession, data_dir: str, root: str | None = None
     q = feeds.start_clean_logs(spark, f"{base}/feed_records.parquet*", f"{root}/out", f"{root}/checkpoint",
                                base_path=base)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    return feeds.cleaned_logs(spark, f"{root}/out")
 
 
 def stream_batch_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

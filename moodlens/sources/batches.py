@@ -24,12 +24,12 @@ def write_batches(df: DataFrame, table: str, first: int, last: int | None = None
     write_version(df, f"{table}/first={first}/last={first if last is None else last}", partition_by)
 
 
-def current_pieces(spark: SparkSession, table: str) -> list[tuple[int, int, str]]:
-    """``first, last, folder`` of the fewest whole folders that hold each batch from 0 on once."""
+def current_pieces(spark: SparkSession, table: str, before: int | None = None) -> list[tuple[int, int, str]]:
+    """``first, last, folder`` of the fewest whole folders that hold each batch from 0 on once, or each one below ``before``."""
     fs, path, _ = _fs_and_path(spark, f"{table}/first=*/last=*/v=*/_SUCCESS")
     found = [PIECE.search(status.getPath().toString()).groups() for status in fs.globStatus(path) or []]
     widest: dict[int, tuple[int, str]] = {}
-    for first, last, version in found:
+    for first, last, version in (f for f in found if before is None or int(f[1]) < before):
         widest[int(first)] = max(widest.get(int(first), (-1, "")), (int(last), version))
     pieces, at = [], 0
     while at in widest:
@@ -50,12 +50,12 @@ def read_batches(spark: SparkSession, table: str, schema: str, pieces: list | No
 
 
 def fold_batches(spark: SparkSession, table: str, schema: str, combine: Callable[[DataFrame], DataFrame],
-                 partition_by: list[str] | None = None) -> None:
+                 partition_by: list[str] | None = None, pieces: list | None = None) -> None:
     """Put all batches so far into one folder of the rows that ``combine`` makes of them.
 
     Reading the folded rows must come to the same as reading the batches. With one folder there is nothing to do.
     """
-    pieces = current_pieces(spark, table)
+    pieces = current_pieces(spark, table) if pieces is None else pieces
     if len(pieces) > 1:
         rows = combine(read_batches(spark, table, schema, pieces))
         if partition_by:

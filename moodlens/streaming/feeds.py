@@ -6,14 +6,20 @@ offset)`` names a message, and a redelivered message is an identical copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlens.functions.fields import trim_control
-from moodlens.streaming.wordcloud import table_exists, with_trigger
+from moodlens.sources.batches import current_pieces, fold_batches, read_batches, write_batches
+from moodlens.streaming.wordcloud import with_trigger
 
 FEED_SCHEMA = "topic STRING, partition INT, offset BIGINT, sent_at TIMESTAMP, key BINARY, value BINARY"
+LOG_SCHEMA = "partition int, offset long, key string, value string"
+COUNT_SCHEMA = "batch_id long, word string, count long"
+SEEN_SCHEMA = "partition int, block long, first_offset long, last_offset long"
+# Offsets in a block, and how many folders of intervals a batch may have to read.
+BLOCK_OFFSETS, MOST_PIECES = 1_000_000, 20
 LOG_MARKER = ">>>"
 LOG_KEY = "logProcessor"
 
@@ -50,13 +56,35 @@ def clean_logs(messages: DataFrame) -> DataFrame:
                            log_payload(F.col("value").cast("string")).alias("value"))
 
 
-def _new_messages(batch: DataFrame, seen: str) -> DataFrame:
-    """The batch's messages that are not in the table ``seen`` yet, each once."""
-    fresh = batch.dropDuplicates(["partition", "offset"])
-    if table_exists(batch.sparkSession, seen):
-        written = batch.sparkSession.read.parquet(seen).select("partition", "offset")
-        fresh = fresh.join(written, ["partition", "offset"], "left_anti")
-    return fresh
+def merge_offsets(intervals: DataFrame) -> DataFrame:
+    """``partition, block, first_offset, last_offset``, with intervals that overlap or touch made one."""
+    order = Window.partitionBy("partition", "block").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = intervals.withColumn("_new", F.coalesce(F.col("first_offset") > reached + 1, F.lit(True)).cast("int"))
+    runs = opens.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("partition", "block", "_run").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")).drop("_run")
+
+
+def new_messages(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's messages that no earlier batch had, each once.
+
+    The table ``seen`` keeps the offsets that have come as intervals. These are cut into blocks, so that they
+    meet the messages by an equal key. There are a few for every million messages, so a batch costs the same
+    however many came before. A batch that runs again looks at earlier ones only, and finds the same.
+    """
+    spark = batch.sparkSession
+    messages = batch.dropDuplicates(["partition", "offset"]).withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS))
+    pieces = current_pieces(spark, seen, before=batch_id)
+    if len(pieces) > MOST_PIECES:
+        fold_batches(spark, seen, SEEN_SCHEMA, merge_offsets, pieces=pieces)
+        pieces = current_pieces(spark, seen, before=batch_id)
+    write_batches(merge_offsets(messages.select("partition", "block", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"))),
+                  seen, batch_id)
+    earlier = read_batches(spark, seen, SEEN_SCHEMA, pieces).alias("e")
+    known = ((F.col("m.partition") == F.col("e.partition")) & (F.col("m.block") == F.col("e.block"))
+             & F.col("m.offset").between(F.col("e.first_offset"), F.col("e.last_offset")))
+    return messages.alias("m").join(earlier, known, "left_anti").drop("block")
 
 
 def _feed(spark: SparkSession, source: str | DataFrame, topic: str, base_path: str | None) -> DataFrame:
@@ -66,11 +94,10 @@ def _feed(spark: SparkSession, source: str | DataFrame, topic: str, base_path: s
 def start_clean_logs(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                      trigger: str | None = "availableNow", sink: str = "parquet",
                      sink_options: dict | None = None, base_path: str | None = None) -> StreamingQuery:
-    """Stream cleaned log messages to a Parquet folder (or a Kafka topic with ``sink="kafka"``).
+    """Stream cleaned log messages to a table, read with ``cleaned_logs`` (or a Kafka topic with ``sink="kafka"``).
 
-    ``source`` is a path of Parquet files or any stream of feed rows. In the Parquet folder every
-    message stands once: redelivered ones are found in what has been written, however late they
-    come, so no state grows with the stream. A Kafka topic gets each message as often as it came.
+    ``source`` is a path of Parquet files or any stream of feed rows. In the table every message
+    stands once, however late it is delivered again. A Kafka topic gets each message as often as it came.
     """
     stream = _feed(spark, source, "app_log", base_path)
     if sink == "kafka":
@@ -78,24 +105,23 @@ def start_clean_logs(spark: SparkSession, source: str | DataFrame, output: str,
         for k, v in (sink_options or {}).items():
             writer = writer.option(k, v)
     else:
-        writer = stream.writeStream.foreachBatch(
-            lambda batch, _: clean_logs(_new_messages(batch, output)).write.mode("append").parquet(output))
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batches(
+            clean_logs(new_messages(batch, batch_id, f"{output}-messages")), output, batch_id))
     return with_trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
+def cleaned_logs(spark: SparkSession, output: str) -> DataFrame:
+    """The log messages written so far."""
+    return read_batches(spark, output, LOG_SCHEMA)
+
+
 def _count_batch(output: str):
-    """Count each batch's new messages. Which messages a batch counted is kept beside the counts."""
+    """Count each batch's new messages."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen = f"{output}-messages"
-        earlier = batch.sparkSession.read.parquet(seen).where(F.col("batch_id") < batch_id) if table_exists(
-            batch.sparkSession, seen) else None
-        fresh = batch.dropDuplicates(["partition", "offset"])
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        fresh = new_messages(batch, batch_id, f"{output}-messages")
         words = fresh.select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("word"))
         counts = words.where(F.length("word") > 0).groupBy("word").agg(F.count("*").alias("count"))
-        counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count").write.mode("append").parquet(output)
-        fresh.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "partition", "offset").write.mode("append").parquet(seen)
+        write_batches(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "word", "count"), output, batch_id)
     return write
 
 
@@ -108,5 +134,5 @@ def start_batch_word_counts(spark: SparkSession, source: str | DataFrame, output
 
 
 def batch_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per-batch word counts written so far (a replayed batch's identical rows appear once)."""
-    return spark.read.parquet(output).distinct()
+    """Per-batch word counts written so far."""
+    return read_batches(spark, output, COUNT_SCHEMA)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodlens.operators import words
 from moodlens.plans import queries
 from moodlens.plans.text import comment_tokens, text_kit
+from moodlens.sources import batches
 from moodlens.streaming import feeds, wordcloud
 
 
@@ -88,7 +89,7 @@ def test_clean_log_stream_restart_without_duplicates(spark, small_dir):
         for f in chunk:
             os.link(f, os.path.join(source, os.path.basename(f)))
         feeds.start_clean_logs(spark, source, f"{root}/out", f"{root}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{root}/out")
+    got = feeds.cleaned_logs(spark, f"{root}/out")
     assert got.count() == got.select("partition", "offset").distinct().count()
     raw = spark.read.parquet(f"{small_dir}/feed_records.parquet").where(F.col("topic") == "app_log")
     expected = raw.select("partition", "offset", F.lit("logProcessor").alias("key"),
@@ -104,3 +105,19 @@ def test_batch_word_counts_sum_to_feed(spark, small_dir):
     n_words = raw.dropDuplicates(["partition", "offset"]).select(F.explode(F.split(F.col("value").cast("string"), " ", -1)).alias("w")).where(
         F.length("w") > 0).count()
     assert got.agg(F.sum("count")).collect()[0][0] == n_words
+
+
+def test_redelivered_messages_are_found_by_their_offsets(spark, monkeypatch):
+    """Made-up offsets: across blocks, with gaps, in any order, and with a batch that runs again."""
+    monkeypatch.setattr(feeds, "BLOCK_OFFSETS", 10)
+    monkeypatch.setattr(feeds, "MOST_PIECES", 2)
+    seen, known = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/seen", set()
+    rounds = [[0, 1, 2, 9, 10, 11], [2, 3, 11, 12, 12], [25, 8, 7], [4, 5, 6, 40, 9], list(range(0, 45)), [44, 45]]
+    for batch_id, offsets in enumerate(rounds):
+        messages = [(p, o) for o in offsets for p in (0, 1) if (o + p) % 3]
+        batch = spark.createDataFrame(messages, "partition int, offset long")
+        for _ in range(2):
+            found = sorted(map(tuple, feeds.new_messages(batch, batch_id, seen).collect()))
+            assert found == sorted(set(messages) - known)
+        known |= set(messages)
+    assert len(batches.current_pieces(spark, seen)) < len(rounds)
