@@ -28,22 +28,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                            F.monotonically_increasing_id().alias("line")).orderBy("file", "block", "line")
     return ordered.select(
         F.monotonically_increasing_id().alias("record_id"),
-        F.encode("value", "UTF-8").alias("value"),
+        F.col("value").cast("binary").alias("value"),  # as they are in the file, also if they are no UTF-8
     )
 
 
 def read_sequence_lines(spark: SparkSession, path: str, keep_key: bool = False) -> DataFrame:
-    """Scan Hadoop SequenceFiles of ``(LongWritable, BytesWritable)`` records.
+    """Scan Hadoop SequenceFiles of ``(LongWritable, BytesWritable)`` records, in folders at any depth.
 
     Each value is one raw record. The SequenceFile reader is only exposed on the RDD API,
     so the pairs are turned into a DataFrame straight away.
     """
-    pairs = spark.sparkContext.sequenceFile(
+    pairs = spark.sparkContext.newAPIHadoopFile(
         path,
+        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
         "org.apache.hadoop.io.LongWritable",
         "org.apache.hadoop.io.BytesWritable",
+        conf={"mapreduce.input.fileinputformat.input.dir.recursive": "true"},
     )
-    df = pairs.toDF(["key", "value"])
+    df = spark.createDataFrame(pairs, "key long, value binary")
     df = df.select(
         F.col("key").cast("bigint").alias("record_id" if not keep_key else "key"),
         F.col("value").cast("binary").alias("value"),
