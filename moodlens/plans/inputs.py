@@ -42,25 +42,29 @@ def commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.parse_topic_commenters(input_table(spark, data_dir, "commenter_records"))[0]
 
 
-def _store(spark: SparkSession, data_dir: str, name: str, table: str, build) -> DataFrame:
-    return stored_once(spark, name, f"{data_dir.rstrip('/')}/{table}.parquet", build)
+def _store(spark: SparkSession, data_dir: str, name: str, table: str, key: str, build) -> DataFrame:
+    """A keyed store whose files each hold a range of the key, in order, so that a lookup by key skips
+    all but a few of them by their statistics."""
+    return stored_once(spark, f"{name}-by-{key}", f"{data_dir.rstrip('/')}/{table}.parquet",
+                       lambda: build().repartitionByRange(key).sortWithinPartitions(key))
 
 
 def post_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "posts", "post_records", lambda: store.post_store(posts(spark, data_dir)))
+    return _store(spark, data_dir, "posts", "post_records", "message_id", lambda: store.post_store(posts(spark, data_dir)))
 
 
 def tolerant_post_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "tolerant_posts", "post_records",
+    return _store(spark, data_dir, "tolerant_posts", "post_records", "message_id",
                   lambda: store.post_store(posts(spark, data_dir, tolerant=True)))
 
 
 def comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "comments", "comment_records", lambda: store.comment_store(comments(spark, data_dir)))
+    return _store(spark, data_dir, "comments", "comment_records", "message_id",
+                  lambda: store.comment_store(comments(spark, data_dir)))
 
 
 def user_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir, "users", "user_records", lambda: store.user_store(users(spark, data_dir)))
+    return _store(spark, data_dir, "users", "user_records", "uid", lambda: store.user_store(users(spark, data_dir)))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
