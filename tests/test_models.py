@@ -4,6 +4,7 @@ vectors and clusters."""
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from moodlens.operators import topics
 from moodlens.plans import queries, sentiment, themes
 from moodlens.plans.text import comment_tokens, post_tokens
+from moodlens.sources.storage import stored
 from tests import reference_python as ref
 
 
@@ -117,6 +119,25 @@ def test_word_vectors(spark, small_dir):
     assert themes.similar_words(spark, small_dir, "no such word").count() == 0
 
 
+def test_words_of_the_same_use_have_near_vectors(spark):
+    # Made-up sentences: the drinks never meet each other, nor do the tools, but each kind stands among its own words.
+    kinds = {("tea", "coffee", "juice"): ["drink", "cup", "warm", "sweet", "morning", "sip"],
+             ("hammer", "saw", "drill"): ["build", "wood", "nail", "bench", "repair", "board"]}
+    rng = random.Random(7)
+    rows = [([*rng.sample(near, 3), word, *rng.sample(near, 2)],) for names, near in kinds.items() for word in names for _ in range(40)]
+    rows += [(["alone"],)] * 5 + [(["rare", "cup"],), ([],), (None,)]
+    docs = spark.createDataFrame(rows, "tokens array<string>")
+    vectors = stored(topics.word_vectors(docs, size=8), "word-vectors")
+    words = {r["word"]: r["vector"] for r in vectors.collect()}
+    assert set(words) == {"alone"}.union(*kinds, *kinds.values()) and any(words["alone"])
+    for names in kinds:
+        for word in names:
+            assert {r["word"] for r in topics.similar_words(vectors, word, 2).collect()} == set(names) - {word}
+    again = {r["word"]: r["vector"] for r in topics.word_vectors(docs.repartition(5), size=8).collect()}
+    assert all(np.allclose(words[w], again[w], atol=1e-4) for w in words)
+    assert topics.word_vectors(docs.limit(0)).isEmpty()
+
+
 def test_kmeans_and_bisection(spark, small_dir):
     features = topics.hashed_counts(post_tokens(spark, small_dir))
     assigned, cost = topics.kmeans_documents(features, 6, 1)
