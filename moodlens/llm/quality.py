@@ -1,8 +1,9 @@
 """Quality rules: fixed limits, then robust multivariate outliers per language and source.
 
 Each group of documents gets a minimum-covariance-determinant estimate of its text statistics: the
-centre and covariance of the most concentrated part of its documents. Documents far from their
-group's centre, by Mahalanobis distance, are rejected.
+centre and covariance of the most concentrated part of its documents. Several starts are concentrated
+side by side, and the one with the smallest determinant is kept. Documents far from their group's
+centre, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from moodlens.llm.common import stored
 
 MIN_WORDS, MOST_REPEATED_PERCENT = 50, 50
 SYMBOLS = "#*$%&|<>"
-# Share of a group that the estimate rests on, rounds of concentration, and the chance that a normal document is rejected.
-SHARE, ROUNDS, TAIL = 0.75, 5, 1e-6
+# Share of a group that the estimate rests on, rounds of concentration (the first few for every start, the others for
+# the best one), and the chance that a normal document is rejected.
+SHARE, TRIAL_ROUNDS, ROUNDS, TAIL = 0.75, 2, 5, 1e-6
 # Spread that every group has besides its own, in the units of the features. In all but a thousandth of clean
 # documents, at most a third of the lines and a quarter of the words are repeated: as far as these spreads let a
 # text go within TAIL. Symbols may make up 1.5 % of a text where the others of its group have none.
@@ -28,6 +30,8 @@ SPREAD = {"length": 0.5, "word_length": 0.05, "symbols": 0.02, "repeated_lines":
 # Steps of squared distance per doubling.
 STEPS = 16
 
+ESTIMATE = "_lang string, _source string, start int, centre array<double>, inverse array<double>, scale double, determinant double"
+
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 
 
@@ -75,8 +79,8 @@ def chi_squared_quantile(p: float, freedom: int) -> float:
     return freedom * (1 - spread + NormalDist().inv_cdf(p) * spread ** 0.5) ** 3
 
 
-def concentrated(steps: pd.DataFrame, share: float, spread: np.ndarray) -> tuple[list[float], list[float]]:
-    """Centre and inverse covariance of the ``share`` of documents with the smallest distances.
+def concentrated(steps: pd.DataFrame, share: float, spread: np.ndarray) -> tuple[list[float], list[float], float]:
+    """Centre, inverse covariance and its log determinant, of the ``share`` of documents with the smallest distances.
 
     ``steps`` has a row per step of distance: its number, count, sums, and sums of products. The
     variances get ``spread`` squared on top, as a group can be small or constant.
@@ -88,55 +92,80 @@ def concentrated(steps: pd.DataFrame, share: float, spread: np.ndarray) -> tuple
     weight = (part * n).sum()
     centre = part @ np.stack(steps["sums"]) / weight
     products = (part @ np.stack(steps["products"])).reshape(d, d) / weight - np.outer(centre, centre)
-    return centre.tolist(), np.linalg.inv(products + np.diag(spread ** 2)).ravel().tolist()
+    covariance = products + np.diag(spread ** 2)
+    return centre.tolist(), np.linalg.inv(covariance).ravel().tolist(), float(np.linalg.slogdet(covariance)[1])
+
+
+def starts(centre: np.ndarray, scale: np.ndarray, *products: np.ndarray) -> list[tuple[list[float], list[float]]]:
+    """Centres and inverse covariances to start from: one without correlations, and one with those of each ``products``."""
+    found = [np.eye(len(scale))]
+    for p in products:
+        width = np.sqrt(np.maximum(p.diagonal(), 1e-12))
+        # A little of the unit matrix keeps features that always move together apart.
+        found.append(0.95 * p / np.outer(width, width) + 0.05 * np.eye(len(scale)))
+    return [(centre.tolist(), np.linalg.inv(c * np.outer(scale, scale)).ravel().tolist()) for c in found]
 
 
 def outlier_distances(stats: DataFrame, share: float = SHARE, rounds: int = ROUNDS) -> DataFrame:
     """``stats`` with ``distance``, the squared Mahalanobis distance from its language and source.
 
-    Every round is one aggregation over all rows, into a few hundred steps of distance per group.
+    The starts take their centre and scales from the quartiles, and their correlations from the
+    directions in which documents lie from the centre, from offsets bounded by tanh, or from nothing.
+    Every round is one aggregation over all rows, into a few hundred steps of distance per group and start.
     """
     columns = features()
     d, spread = len(columns), np.array([SPREAD[c] for c in columns])
-    x = F.array(*columns.values())
     group = ["lang", "source"]
-    rows = stats.withColumn("x", x)
+    rows = stats.withColumn("x", F.array(*columns.values()))
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+
+    def products(x) -> F.Column:
+        return F.array(*[F.sum(x[min(i, j)] * x[max(i, j)]) for i in range(d) for j in range(d)])
 
     medians = [F.percentile(F.round(c, 2), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")
                for i, c in enumerate(columns.values())]
-    centre = F.array(*[F.col(f"q{i}")[1] for i in range(d)])
-    scale = [F.pow(F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(float(spread[i]))), F.lit(-2.0))
-             for i in range(d)]
-    inverse = F.array(*[scale[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d)])
-    estimate = stats.groupBy(*group).agg(*medians).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), centre.alias("centre"), inverse.alias("inverse"),
-        F.lit(1.0).alias("scale"))
+    scale = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(float(spread[i]))) for i in range(d)]
+    middles = stored(stats.groupBy(*group).agg(*medians).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.array(*[F.col(f"q{i}")[1] for i in range(d)]).alias("centre"),
+        F.array(*scale).alias("widths")), "middles")
+    off = rows.join(middles, same).withColumn("z", F.array(*[(F.col("x")[i] - F.col("centre")[i]) / F.col("widths")[i] for i in range(d)]))
+    length = F.sqrt(sum((F.col("z")[i] * F.col("z")[i] for i in range(d)), F.lit(1e-12)))
+    off = off.select(*group, "centre", "widths", F.transform("z", F.tanh).alias("bounded"),
+                     F.array(*[F.col("z")[i] / length for i in range(d)]).alias("direction"))
+    off = off.groupBy(*group).agg(F.any_value("centre").alias("centre"), F.any_value("widths").alias("widths"),
+                                  products(F.col("direction")).alias("directions"), products(F.col("bounded")).alias("bounded"))
+
+    def begin(groups: pd.DataFrame) -> pd.DataFrame:
+        row = groups.iloc[0]
+        made = starts(row["centre"], row["widths"], *[row[c].reshape(d, d) for c in ("directions", "bounded")])
+        return pd.DataFrame([(row["lang"], row["source"], i, *m, 1.0, 0.0) for i, m in enumerate(made)],
+                            columns=[c.split()[0] for c in ESTIMATE.split(", ")])
 
     def measured(estimate: DataFrame) -> DataFrame:
         off = [F.col("x")[i] - F.col("centre")[i] for i in range(d)]
         total = sum((off[i] * off[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d)), F.lit(0.0))
-        same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
         return rows.join(stored(estimate, "estimates"), same).withColumn("distance", total / F.col("scale"))
 
     def refit(groups: pd.DataFrame) -> pd.DataFrame:
-        centre, inverse = concentrated(groups, share, spread)
-        return pd.DataFrame({"_lang": groups["lang"][:1], "_source": groups["source"][:1], "centre": [centre],
-                             "inverse": [inverse], "scale": [1.0]})
+        centre, inverse, determinant = concentrated(groups, share, spread)
+        return pd.DataFrame({"_lang": groups["lang"][:1], "_source": groups["source"][:1], "start": groups["start"][:1], "centre": [centre],
+                             "inverse": [inverse], "scale": [1.0], "determinant": [determinant]})
 
+    estimate = off.groupBy(*group).applyInPandas(begin, ESTIMATE)
     step = F.floor(F.log2(F.col("distance") + 1e-6) * STEPS).cast("int")
-    for _ in range(rounds):
+    for done in range(1, rounds + 1):
         sums = F.array(*[F.sum(F.col("x")[i]) for i in range(d)])
-        products = F.array(*[F.sum(F.col("x")[min(i, j)] * F.col("x")[max(i, j)]) for i in range(d) for j in range(d)])
-        steps = measured(estimate).groupBy(*group, step.alias("step")).agg(
-            F.count("*").alias("n"), sums.alias("sums"), products.alias("products"))
-        estimate = steps.groupBy(*group).applyInPandas(
-            refit, "_lang string, _source string, centre array<double>, inverse array<double>, scale double")
+        steps = measured(estimate).groupBy(*group, "start", step.alias("step")).agg(
+            F.count("*").alias("n"), sums.alias("sums"), products(F.col("x")).alias("products"))
+        estimate = steps.groupBy(*group, "start").applyInPandas(refit, ESTIMATE)
+        if done == min(TRIAL_ROUNDS, rounds):
+            best = F.min_by(F.struct("start", "centre", "inverse", "scale", "determinant"), F.struct("determinant", "start"))
+            estimate = estimate.groupBy("_lang", "_source").agg(best.alias("best")).select("_lang", "_source", "best.*")
     # The middle document of each group gets the distance that a normal law gives it.
     estimate = stored(estimate, "estimates")
     middle = measured(estimate).groupBy(*group).agg(F.percentile(step, F.lit(0.5)).alias("middle"))
     scale = F.greatest(F.pow(F.lit(2.0), F.col("middle") / STEPS) / chi_squared_quantile(0.5, d), F.lit(1.0))
-    fitted = estimate.drop("scale").join(middle, F.col("lang").eqNullSafe(F.col("_lang"))
-                                         & F.col("source").eqNullSafe(F.col("_source"))).select(
+    fitted = estimate.drop("scale").join(middle, same).select(
         "_lang", "_source", "centre", "inverse", scale.alias("scale"))
     return measured(fitted).select(*stats.columns, "distance")
 
