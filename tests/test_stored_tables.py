@@ -106,3 +106,18 @@ def test_topic_lookups_equal_the_tables(spark, small_dir):
     assert queries.topic_demographics_lookup(spark, small_dir).count() == 1
     assert queries.topic_regions_lookup(spark, small_dir, "no such topic").count() == 0
     assert queries.topic_demographics_lookup(spark, small_dir, "no such topic").count() == 0
+
+
+def test_each_file_of_a_keyed_store_holds_a_range_of_the_key(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(f"{small_dir}/user_records.parquet", folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, though the table is small
+    try:
+        users = inputs.user_store(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = users.groupBy(F.input_file_name()).agg(F.min("uid").alias("least"), F.max("uid").alias("most")).orderBy("least").collect()
+    assert len(ranges) > 3 and all(a["most"] < b["least"] for a, b in zip(ranges, ranges[1:]))
+    found = queries.user_lookup(spark, folder, (ranges[1]["least"], ranges[1]["least"], "no such uid"))
+    assert [r["uid"] for r in found.collect()] == [ranges[1]["least"]]
+    assert "In(uid" in found._jdf.queryExecution().toString()
