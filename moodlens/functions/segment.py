@@ -5,17 +5,20 @@ longest dictionary word starting there (forward maximum matching). Runs of ASCII
 digits form one token; a run of digits absorbs the longest following measure word ('39天').
 White space is skipped. A code point that starts no word is a token by itself.
 
-The scan is sequential per text, so it runs as an Arrow-batched pandas UDF over each
-partition; the dictionary is reference data of bounded size, checked and shipped to the
-executors once as a broadcast variable. The token filters are JVM-side array expressions.
+The scan runs over whole Arrow batches of each partition; the dictionary is reference data of
+bounded size, checked and shipped to the executors once as a broadcast variable. Stop words are
+removed in the same pass; the other token filters are JVM-side array expressions.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +36,32 @@ NUMERAL_START = "一二三四五六七八九十"
 # A bound on the word lists held in executor memory; the lexicon and stop lists are fixed
 # reference data far below it.
 MAX_DICTIONARY_WORDS = 5_000_000
+# Letters, digits, no letter at all, or a short numeral.
+STOP_TOKEN = re.compile(f"[A-Za-z]+|[0-9]+|[^A-Za-z0-9一-龥]*|[{NUMERAL_START}].{{0,2}}", re.DOTALL)
 
 
-def _index(words) -> dict:
-    by_first: dict[str, set] = {}
+def _ascii_alnum(ch: str) -> bool:
+    return ch < "\x80" and ch.isalnum()
+
+
+def _index(words, start: int) -> dict:
+    """The lengths of the words that begin with the same ``start`` characters, longest first."""
+    lengths: dict[str, set] = {}
     for w in words:
-        by_first.setdefault(w[0], set()).add(len(w))
-    return {ch: tuple(sorted(ls, reverse=True)) for ch, ls in by_first.items()}
+        if len(w) >= start:
+            lengths.setdefault(w[:start], set()).add(len(w))
+    return {first: tuple(sorted(ls, reverse=True)) for first, ls in lengths.items()}
 
 
 def build_dictionary(words, measure_words=()) -> tuple:
-    """``(words, lengths by first char, measure words, their lengths)`` in built-in types,
-    so it pickles without this package on the executors."""
-    words = frozenset(w for w in words if w)
-    measure_words = frozenset(w for w in measure_words if w)
-    return words, _index(words), measure_words, _index(measure_words)
-
+    """``(words, lengths by first two characters, measure words, their lengths by first character)``
+    in built-in types, so it pickles without this package on the executors.
 
-def _ascii_alnum(ch: str) -> bool:
-    return ch < "\x80" and ch.isalnum()
+    Words that begin with white space or with an ASCII letter or digit are left out, as none is looked for there.
+    """
+    words = frozenset(w for w in words if w and not w[0].isspace() and not _ascii_alnum(w[0]))
+    measure_words = frozenset(w for w in measure_words if w)
+    return words, _index(words, 2), measure_words, _index(measure_words, 1)
 
 
 def segment_text(text: str, d: tuple) -> list[str]:
@@ -60,11 +70,21 @@ def segment_text(text: str, d: tuple) -> list[str]:
     i, n = 0, len(text)
     words, lengths, measure_words, measure_lengths = d
     while i < n:
-        ch = text[i]
-        if ch.isspace():
-            i += 1
+        # Two characters rule out most places at one look.
+        token = text[i:i + 2]
+        if token in lengths:
+            for size in lengths[token]:
+                cand = text[i:i + size]
+                if cand in words:
+                    out.append(cand)
+                    i += len(cand)
+                    break
+            else:
+                out.append(text[i])
+                i += 1
             continue
-        if _ascii_alnum(ch):
+        ch = text[i]
+        if ch < "\x80" and ch.isalnum():
             j = i + 1
             while j < n and _ascii_alnum(text[j]):
                 j += 1
@@ -79,18 +99,27 @@ def segment_text(text: str, d: tuple) -> list[str]:
             out.append(token)
             i = j
             continue
-        step = 1
-        for size in lengths.get(ch, ()):
-            if size > 1:
-                cand = text[i:i + size]
-                if len(cand) == size and cand in words:
-                    step = size
-                    break
-        out.append(text[i:i + step])
-        i += step
+        if not ch.isspace():
+            out.append(ch)
+        i += 1
     return out
 
 
+def segment_texts(texts: list[str | None], d: tuple) -> pa.Array:
+    """The tokens of each text; a missing text has none."""
+    tokens, borders = [], [0]
+    for text in texts:
+        if text:
+            tokens += segment_text(text, d)
+        borders.append(len(tokens))
+    return _lists(borders, pa.array(tokens, pa.string()), [text is None for text in texts])
+
+
+def _lists(borders, tokens: pa.Array, missing) -> pa.Array:
+    """Lists cut from ``tokens`` at the borders, null where ``missing``."""
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), tokens, mask=pa.array(missing, pa.bool_()))
+
+
 def strip_for_cleaning(text: str) -> str:
     """Remove every '&nbsp;' entity and every white-space character."""
     text = text.replace("&nbsp;", "")
@@ -143,12 +172,10 @@ def make_segmenter(spark: SparkSession, lexicon: DataFrame) -> Segmenter:
 
 
 def _segment_udf(bc, clean: bool):
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment(texts: pd.Series) -> pd.Series:
-        d = bc.value
-        if clean:
-            return texts.map(lambda t: None if t is None else segment_text(strip_for_cleaning(t), d))
-        return texts.map(lambda t: None if t is None else segment_text(t, d))
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def segment(texts: pa.Array) -> pa.Array:
+        rows = texts.to_pylist()
+        return segment_texts([t and strip_for_cleaning(t) for t in rows] if clean else rows, bc.value)
 
     return segment
 
@@ -158,22 +185,25 @@ def stop_word_set(stop_words: DataFrame) -> list[str]:
     return sorted(r.word for r in _bounded_collect(stop_words, "the stop-word list"))
 
 
-def _is_stop_token(t: Column, stops: list[str]) -> Column:
-    rules = (
-        t.rlike(r"^[A-Za-z]+$")
-        | t.rlike(r"^[0-9]+$")
-        | ~t.rlike("[A-Za-z0-9一-龥]")
-        | ((F.length(t) <= 3) & t.rlike(f"^[{NUMERAL_START}]"))
-    )
-    if stops:
-        rules = rules | t.isin(stops)
-    return rules
-
-
 def remove_stop_tokens(tokens: Column, stops: list[str]) -> Column:
     """Drop stop words, pure ASCII-letter and pure digit tokens, tokens without a letter,
-    digit or CJK character, and short numerals; order and repeats of the rest are kept."""
-    return F.filter(tokens, lambda t: ~_is_stop_token(t, stops))
+    digit or CJK character, and short numerals; order and repeats of the rest are kept.
+
+    Each distinct token of a batch is judged once.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    stops = frozenset(stops)
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def remove(lists: pa.Array) -> pa.Array:
+        found = lists.flatten().dictionary_encode()
+        keep = [t is not None and t not in stops and not STOP_TOKEN.fullmatch(t) for t in found.dictionary.to_pylist()]
+        kept = np.array([*keep, False])[found.indices.fill_null(len(keep)).to_numpy(zero_copy_only=False)]
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        borders = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sizes)])]
+        return _lists(borders, found.dictionary.take(found.indices.filter(pa.array(kept))), lists.is_null())
+
+    return remove(tokens)
 
 
 def keep_content_tokens(tokens: Column, function_words: list[str]) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlens.functions.codes import post_day, post_verdict, region_code, gender_code, sentiment_split
-from moodlens.functions.segment import remove_stop_tokens
+from moodlens.functions.segment import build_dictionary, remove_stop_tokens, segment_texts
 from moodlens.operators import audience, corrections, parse, quality, ranking, words
 from moodlens.streaming.feeds import log_payload
 
@@ -176,3 +176,17 @@ def test_replace_and_patch(spark):
     assert replaced == {"k": (None, "c"), "j": ("x", "y")}
     assert patched == {"k": ("a", "c"), "j": ("x", "y")}
     assert upserted == {"k": ("a", "c"), "j": ("x", "y"), "z": ("q", "q")}
+
+
+def test_words_are_cut_and_filtered_over_whole_batches():
+    d = build_dictionary(["高温", "高温天气", "天气", "卡拉OK厅", " 气"], ["分钟", "分"])
+    texts = [None, "高温天", "高温天气", "", "天天气 气", "73分钟a7分卡拉OK厅卡拉OK", "9分"]
+    assert segment_texts(texts, d).to_pylist() == [
+        None, ["高温", "天"], ["高温天气"], [], ["天", "天气", "气"], ["73分钟", "a7", "分", "卡拉OK厅", "卡", "拉", "OK"], ["9分"]]
+
+
+def test_stop_tokens_are_removed_from_any_lists(spark):
+    lists = [["的", "好看", None, "好看", "abc", "12", "a1"], None, [], ["三天", "三天三夜", "……", ""]]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, tokens array<string>").coalesce(1)
+    got = [r.t for r in df.select("i", remove_stop_tokens(F.col("tokens"), ["的"]).alias("t")).orderBy("i").collect()]
+    assert got == [["好看", "好看", "a1"], None, [], ["三天三夜"]]
