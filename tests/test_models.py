@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodlens.operators import topics
+from moodlens.operators import topics, wordpairs
 from moodlens.plans import queries, sentiment, themes
 from moodlens.plans.text import comment_tokens, post_tokens
 from moodlens.sources.storage import stored
@@ -138,6 +138,19 @@ def test_words_of_the_same_use_have_near_vectors(spark):
     assert topics.word_vectors(docs.limit(0)).isEmpty()
 
 
+def test_near_words_are_counted_in_both_orders(spark):
+    texts = [["b", "a", "b"], ["a", "c"], None, [], ["d"], ["a", None, "e", "f"]] * 3
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>").repartition(4)
+    want = Counter()
+    for text in texts:
+        for i, word in enumerate(text or []):
+            if word:
+                want[word, None] += 1
+                want.update((word, other) for j, other in enumerate(text) if other and 0 < abs(i - j) <= 2)
+    rows = [tuple(r) for r in wordpairs.near_words(docs, "tokens", 2).collect()]
+    assert len(rows) == len(want) and {(word, other): n for word, other, n in rows} == want
+
+
 def test_kmeans_and_bisection(spark, small_dir):
     features = topics.hashed_counts(post_tokens(spark, small_dir))
     assigned, cost = topics.kmeans_documents(features, 6, 1)
