@@ -169,3 +169,11 @@ def test_kmeans_and_bisection(spark, small_dir):
     bis = themes.bisect_documents(spark, small_dir).collect()
     nonempty = post_tokens(spark, small_dir).where(F.size("tokens") > 0).count()
     assert len(bis) == nonempty and len({r.cluster for r in bis}) <= 10
+
+
+def test_a_vector_of_zeros_is_like_no_other(spark):
+    vectors = spark.createDataFrame([("tea", [1.0, 0.0]), ("cup", [1.0, 1.0]), ("alone", [0.0, 0.0])], "word string, vector array<double>")
+    for word, want in (("tea", [("cup", 0.5**0.5), ("alone", 0.0)]), ("alone", [("cup", 0.0), ("tea", 0.0)])):
+        found = topics.similar_words(vectors, word).collect()
+        assert [r["word"] for r in found] == [w for w, _ in want]
+        assert np.allclose([r["similarity"] for r in found], [x for _, x in want])
