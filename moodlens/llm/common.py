@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,17 @@ def some_rows(df: DataFrame, rows: int, seed: int = 11) -> DataFrame:
     return df if total <= rows else df.sample(fraction=rows / total, seed=seed)
 
 
+def return_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    A Python worker outlives its task. What its largest batch took would else stay with it, beside
+    the memory of the executor and of other workers.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):  # glibc only
+        libc.malloc_trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import mix, stored
+from moodlens.llm.common import mix, return_memory, stored
 from moodlens.llm.components import components
 
 # With 40 bands of 6 coordinates, a pair of similarity 0.8 misses every bucket once in 200,000.
@@ -24,6 +24,8 @@ BINS, BAND_ROWS = 240, 6
 # Shingles that one task compares at most with as many others.
 CELL_SHINGLES = 2_000_000
 SHINGLE_BYTES = 5
+# Texts whose sketches are held at once.
+PART_ROWS = 500
 
 SKETCH = "doc_id long, text_key long, n_shingles long, set_id binary, bands array<long>, shingles binary"
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -84,17 +86,25 @@ def band_keys(coordinates: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
 def _sketches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
-        n, ids, bands, sets = [], [], [], []
-        for text in batch["text"]:
-            s = shingle_hashes(text.as_py(), size, hashes)
-            n.append(len(s))
-            ids.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
-            bands.append(band_keys(sketch(s)) if len(s) else [])
-            sets.append(s.view(np.uint8).reshape(-1, 8)[:, 8 - SHINGLE_BYTES:].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(ids, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-            ["doc_id", "text_key", "n_shingles", "set_id", "bands", "shingles"])
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield _part_sketches(batch.slice(start, PART_ROWS), size, hashes)
+        return_memory()
+    hashes.clear()
+    return_memory()
+
+
+def _part_sketches(part: pa.RecordBatch, size: int, hashes: WordHashes) -> pa.RecordBatch:
+    n, ids, bands, sets = [], [], [], []
+    for text in part["text"]:
+        s = shingle_hashes(text.as_py(), size, hashes)
+        n.append(len(s))
+        ids.append(xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None)
+        bands.append(band_keys(sketch(s)) if len(s) else [])
+        sets.append(s.view(np.uint8).reshape(-1, 8)[:, 8 - SHINGLE_BYTES:].tobytes())
+    return pa.RecordBatch.from_arrays(
+        [part["doc_id"], part["text_key"], pa.array(n, pa.int64()), pa.array(ids, pa.binary()),
+         pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+        ["doc_id", "text_key", "n_shingles", "set_id", "bands", "shingles"])
 
 
 def exact_links(sets: list[bytes], percent: int = 80) -> np.ndarray:

@@ -13,9 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodlens.llm.common import return_memory
+
 # Unicode's White_Space characters.
 SPACE = "".join(map(chr, (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
                           0x205F, 0x3000)))
@@ -71,7 +74,7 @@ def piece_table(definition: str) -> list[bytes]:
     return [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
 
 
-def encode_texts(texts: list[str], table: WordTable, batch_chars: int = 500_000) -> list[bytes]:
+def encode_texts(texts: Iterable[str], table: WordTable, batch_chars: int = 500_000) -> list[bytes]:
     """Ids of each text. Texts are taken together until they have ``batch_chars`` characters."""
     out, held, chars = [], [], 0
 
@@ -99,9 +102,11 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text
     with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(encode_texts([t or "" for t in texts], word_table(definition.value)), dtype=object)
+    @F.arrow_udf("binary")
+    def ids(texts: pa.Array) -> pa.Array:
+        codes = pa.array(encode_texts((t.as_py() or "" for t in texts), word_table(definition.value)), pa.binary())
+        return_memory()
+        return codes
 
     # Else Spark would run it once for every use of its result.
     return docs.withColumn(out, ids.asNondeterministic()(text))
