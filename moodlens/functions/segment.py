@@ -39,6 +39,12 @@ MAX_DICTIONARY_WORDS = 5_000_000
 # Letters, digits, no letter at all, or a short numeral.
 STOP_TOKEN = re.compile(f"[A-Za-z]+|[0-9]+|[^A-Za-z0-9一-龥]*|[{NUMERAL_START}].{{0,2}}", re.DOTALL)
 
+# White space, and ASCII letters and digits, by code point; the last place stands for all that follow.
+IS_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+IS_ALNUM = np.array([c < 128 and chr(c).isalnum() for c in range(0x3002)])
+# Slots for the hashed first two characters of the dictionary's words.
+PAIR_SLOTS = 1 << 20
+
 
 def _ascii_alnum(ch: str) -> bool:
     return ch < "\x80" and ch.isalnum()
@@ -53,66 +59,91 @@ def _index(words, start: int) -> dict:
     return {first: tuple(sorted(ls, reverse=True)) for first, ls in lengths.items()}
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _pair_slots(codes: np.ndarray) -> np.ndarray:
+    """The slot of each character with the next one."""
+    return (codes[:-1] * np.uint32(40503) + codes[1:]) % np.uint32(PAIR_SLOTS)
+
+
 def build_dictionary(words, measure_words=()) -> tuple:
-    """``(words, lengths by first two characters, measure words, their lengths by first character)``
-    in built-in types, so it pickles without this package on the executors.
+    """``(words, lengths by first two characters, measure words, their lengths by first character,
+    slots of the first two characters)`` in types that pickle without this package on the executors.
 
     Words that begin with white space or with an ASCII letter or digit are left out, as none is looked for there.
     """
     words = frozenset(w for w in words if w and not w[0].isspace() and not _ascii_alnum(w[0]))
     measure_words = frozenset(w for w in measure_words if w)
-    return words, _index(words, 2), measure_words, _index(measure_words, 1)
+    lengths, slots = _index(words, 2), np.zeros(PAIR_SLOTS, bool)
+    slots[_pair_slots(_code_points("".join(lengths)))[::2]] = True
+    return words, lengths, measure_words, _index(measure_words, 1), slots
 
 
 def segment_text(text: str, d: tuple) -> list[str]:
     """Forward maximum matching of ``text`` against a ``build_dictionary`` result."""
-    out: list[str] = []
-    i, n = 0, len(text)
-    words, lengths, measure_words, measure_lengths = d
-    while i < n:
-        # Two characters rule out most places at one look.
-        token = text[i:i + 2]
-        if token in lengths:
-            for size in lengths[token]:
-                cand = text[i:i + size]
-                if cand in words:
-                    out.append(cand)
-                    i += len(cand)
-                    break
-            else:
-                out.append(text[i])
-                i += 1
+    return segment_texts([text], d)[0].as_py()
+
+
+def _long_tokens(text: str, places: list[int], stops: list[int], runs: list[int], d: tuple) -> tuple[list[int], list[int]]:
+    """Starts and ends of the words and runs at ``places``, each within its own text, which ends at ``stops``.
+
+    ``runs`` tells where the letters and digits from a place on end: at the place itself if it has none.
+    """
+    words, lengths, measure_words, measure_lengths, _ = d
+    starts, ends, i = [], [], 0
+    for at, stop, run in zip(places, stops, runs):
+        if at < i:
             continue
-        ch = text[i]
-        if ch < "\x80" and ch.isalnum():
-            j = i + 1
-            while j < n and _ascii_alnum(text[j]):
-                j += 1
-            token = text[i:j]
-            if j < n and token.isdigit():
-                for size in measure_lengths.get(text[j], ()):
-                    cand = text[j:j + size]
-                    if len(cand) == size and cand in measure_words:
-                        token += cand
-                        j += size
+        if run > at:
+            i = run
+            if i < stop and text[at:i].isdigit():
+                for size in measure_lengths.get(text[i], ()):
+                    if i + size <= stop and text[i:i + size] in measure_words:
+                        i += size
                         break
-            out.append(token)
-            i = j
+            starts.append(at)
+            ends.append(i)
             continue
-        if not ch.isspace():
-            out.append(ch)
-        i += 1
-    return out
+        for size in lengths.get(text[at:at + 2], ()):
+            if text[at:at + size] in words and at + size <= stop:
+                i = at + size
+                starts.append(at)
+                ends.append(i)
+                break
+    return starts, ends
 
 
 def segment_texts(texts: list[str | None], d: tuple) -> pa.Array:
-    """The tokens of each text; a missing text has none."""
-    tokens, borders = [], [0]
-    for text in texts:
-        if text:
-            tokens += segment_text(text, d)
-        borders.append(len(tokens))
-    return _lists(borders, pa.array(tokens, pa.string()), [text is None for text in texts])
+    """The tokens of each text; a missing text has none.
+
+    All texts are cut together: only places where a word or a run may begin are looked at one by one.
+    """
+    text = "".join(t or "" for t in texts)
+    borders = np.cumsum([0, *(len(t or "") for t in texts)])
+    codes = _code_points(text)
+    kind = np.minimum(codes, len(IS_SPACE) - 1)
+    places = IS_ALNUM[kind]
+    others = np.append(np.flatnonzero(~places), len(codes))
+    places[:-1] |= d[4][_pair_slots(codes)]
+    places = np.flatnonzero(places)
+    stops = borders[np.searchsorted(borders, places, side="right")]
+    runs = np.minimum(others[np.searchsorted(others, places)], stops)
+    starts, ends = _long_tokens(text, places.tolist(), stops.tolist(), runs.tolist(), d)
+
+    # Characters after the first of a long token begin none; white space outside of them is left out.
+    depth = np.zeros(len(codes) + 1, np.int8)
+    depth[np.array(starts, int) + 1] += 1
+    depth[np.array(ends, int)] -= 1
+    inner = np.cumsum(depth[:-1], dtype=np.int8) > 0
+    kept = inner | ~IS_SPACE[kind]
+    first = kept & ~inner
+    width = kept * (1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))
+    offsets = np.append((np.cumsum(width) - width)[first], width.sum()).astype(np.int32)
+    data = codes[kept].tobytes().decode("utf-32-le").encode()
+    tokens = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return _lists(np.concatenate([[0], np.cumsum(first)])[borders], tokens, [t is None for t in texts])
 
 
 def _lists(borders, tokens: pa.Array, missing) -> pa.Array:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodlens.functions.codes import post_day, post_verdict, region_code, gender_code, sentiment_split
+from moodlens.functions import segment
 from moodlens.functions.segment import build_dictionary, remove_stop_tokens, segment_texts
 from moodlens.operators import audience, corrections, parse, quality, ranking, words
 from moodlens.streaming.feeds import log_payload
@@ -185,6 +186,19 @@ def test_words_are_cut_and_filtered_over_whole_batches():
         None, ["高温", "天"], ["高温天气"], [], ["天", "天气", "气"], ["73分钟", "a7", "分", "卡拉OK厅", "卡", "拉", "OK"], ["9分"]]
 
 
+def test_words_and_runs_end_with_their_text():
+    d = build_dictionary(["高温", "温高温"], ["分钟"])
+    assert segment_texts(["高", "温高", "温7", "8", "分", "钟", None, " "], d).to_pylist() == [
+        ["高"], ["温", "高"], ["温", "7"], ["8"], ["分"], ["钟"], None, []]
+
+
+def test_single_characters_are_cut_without_looking_at_each(monkeypatch):
+    looked_at, cut = [], segment._long_tokens
+    monkeypatch.setattr(segment, "_long_tokens", lambda text, places, *rest: looked_at.extend(places) or cut(text, places, *rest))
+    assert segment_texts(["好" * 500 + "高温" + "好" * 500], build_dictionary(["高温"]))[0].as_py() == ["好"] * 500 + ["高温"] + ["好"] * 500
+    assert looked_at == [500]
+
+
 def test_stop_tokens_are_removed_from_any_lists(spark):
     lists = [["的", "好看", None, "好看", "abc", "12", "a1"], None, [], ["三天", "三天三夜", "……", ""]]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "i int, tokens array<string>").coalesce(1)
